@@ -53,8 +53,68 @@ class RollLimits:
         return int(self.max_age / timedelta(microseconds=1))
 
 
+class SegmentState:
+    """The open segment of one source partition, advanced one message at a time.
+
+    ``closed`` collects ``(segment_id, n_messages, n_bytes, commit_us, reason,
+    first_id, last_id, *flag_counts)`` for each segment the rule closes.  The
+    fields are plain values so the state can be saved between micro-batches.
+    """
+
+    __slots__ = ("S", "D", "seg", "n", "nbytes", "t0", "last_ts", "first", "last", "flags", "closed", "started")
+
+    def __init__(self, S, D, n_flags=0):
+        self.S, self.D = S, D
+        self.seg = self.n = self.nbytes = 0
+        self.t0 = self.last_ts = 0
+        self.first = self.last = None
+        self.flags = [0] * n_flags
+        self.closed = []
+        self.started = False
+
+    def _close(self, commit, reason):
+        self.closed.append((self.seg, self.n, self.nbytes, commit, reason, self.first, self.last, *self.flags))
+        self.seg += 1
+        self.n = self.nbytes = 0
+        self.flags = [0] * len(self.flags)
+
+    def push(self, t: int, b: int, ident, flags=()) -> int:
+        """Add one message (time in microseconds, size in bytes); returns its segment id."""
+        S, D = self.S, self.D
+        if not self.started:
+            self.started, self.t0 = True, t
+        if self.n > 0 and D is not None and t >= self.t0 + D:
+            self._close(self.t0 + D, TIME)
+            self.t0 = self.t0 + D
+        if self.n == 0:
+            self.first = ident
+        self.n += 1
+        self.nbytes += b
+        self.last = ident
+        self.last_ts = t
+        for j, f in enumerate(flags):
+            self.flags[j] += f
+        seg = self.seg
+        if S is not None and self.nbytes >= S:
+            self._close(t, SIZE)
+            self.t0 = t
+        elif D is not None and t >= self.t0 + D:
+            self._close(t, IDLE)
+            self.t0 = t
+        return seg
+
+    def flush(self) -> None:
+        """End of a bounded input: close what is left at its last time."""
+        if self.n > 0:
+            self._close(self.last_ts, FLUSH)
+
+    def take_closed(self) -> list:
+        out, self.closed = self.closed, []
+        return out
+
+
 class _Roller:
-    """Streams sorted rows of one task and applies the size-or-time rule."""
+    """Streams sorted rows of one task and applies the size-or-time rule per key."""
 
     def __init__(self, key_cols, id_col, flag_cols, limits: RollLimits, emit_messages: bool):
         self.key_cols = list(key_cols)
@@ -65,22 +125,9 @@ class _Roller:
         self.emit_messages = emit_messages
 
     def __call__(self, batches):
-        key = None
-        seg = n = nbytes = 0
-        t0 = last_ts = 0
-        first = last = None
-        flags = [0] * len(self.flag_cols)
+        key, st = None, None
         closed: list[tuple] = []
-
-        def close(commit, reason):
-            nonlocal seg, n, nbytes, flags
-            closed.append((*key, seg, n, nbytes, commit, reason, first, last, *flags))
-            seg += 1
-            n = 0
-            nbytes = 0
-            flags = [0] * len(self.flag_cols)
-
-        S, D = self.S, self.D
+        nf = len(self.flag_cols)
         for pdf in batches:
             m = len(pdf)
             keys = [pdf[c].to_numpy() for c in self.key_cols]
@@ -91,30 +138,14 @@ class _Roller:
             segs = np.empty(m, dtype=np.int64)
             for i in range(m):
                 k = tuple(a[i] for a in keys)
-                t = int(ts[i])
                 if k != key:
-                    if key is not None and n > 0:
-                        close(last_ts, FLUSH)
-                    key, seg, n, nbytes, t0 = k, 0, 0, 0, t
-                    flags = [0] * len(self.flag_cols)
-                if n > 0 and D is not None and t >= t0 + D:
-                    close(t0 + D, TIME)
-                    t0 = t0 + D
-                if n == 0:
-                    first = ids[i]
-                n += 1
-                nbytes += int(nb[i])
-                last = ids[i]
-                last_ts = t
-                for j, a in enumerate(fl):
-                    flags[j] += int(a[i])
-                segs[i] = seg
-                if S is not None and nbytes >= S:
-                    close(t, SIZE)
-                    t0 = t
-                elif D is not None and t >= t0 + D:
-                    close(t, IDLE)
-                    t0 = t
+                    if st is not None:
+                        st.flush()
+                        closed += [(*key, *c) for c in st.take_closed()]
+                    key, st = k, SegmentState(self.S, self.D, nf)
+                segs[i] = st.push(int(ts[i]), int(nb[i]), ids[i], [int(a[i]) for a in fl] if nf else ())
+                if st.closed:
+                    closed += [(*key, *c) for c in st.take_closed()]
             if self.emit_messages and m:
                 out = {c: keys[j] for j, c in enumerate(self.key_cols)}
                 out.update({"kind": "m", "segment_id": segs, "message_id": ids})
@@ -122,8 +153,9 @@ class _Roller:
             if closed:
                 yield self._segments(closed)
                 closed = []
-        if key is not None and n > 0:
-            close(last_ts, FLUSH)
+        if st is not None:
+            st.flush()
+            closed += [(*key, *c) for c in st.take_closed()]
         if closed:
             yield self._segments(closed)
 
