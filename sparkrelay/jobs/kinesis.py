@@ -346,3 +346,66 @@ def hot_partition_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def late_landing_report(spark: SparkSession, tables: str) -> DataFrame:
     return reports.late_landings(records(spark, tables))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ----
+
+LANDING_VALIDATION_SQL = """
+WITH per_record AS (
+  SELECT stream_name, shard_id, sequence_number, count(*) AS n
+  FROM kinesis_records GROUP BY stream_name, shard_id, sequence_number),
+checked AS (
+  SELECT p.*, s.shard_id IS NOT NULL AS known, s.starting_sequence, s.ending_sequence
+  FROM per_record p LEFT JOIN kinesis_shards s
+    ON p.stream_name = s.stream_name AND p.shard_id = s.shard_id)
+SELECT stream_name, shard_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_records,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_repeated,
+       count(*) FILTER (WHERE NOT known
+         OR NOT regexp_full_match(sequence_number, '[0-9]+')
+         OR lpad(sequence_number, 100, '0') < lpad(starting_sequence, 100, '0')
+         OR (ending_sequence IS NOT NULL
+             AND lpad(sequence_number, 100, '0') >= lpad(ending_sequence, 100, '0'))) AS n_invalid
+FROM checked GROUP BY stream_name, shard_id
+"""
+
+HOT_PARTITION_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key FROM kinesis_records),
+c AS (SELECT stream_name, partition_key, count(*) AS n_records FROM r GROUP BY stream_name, partition_key),
+t AS (SELECT stream_name, count(*) AS total FROM r GROUP BY stream_name),
+k AS (SELECT *, row_number() OVER (PARTITION BY stream_name ORDER BY n_records DESC, partition_key) AS rk FROM c)
+SELECT k.stream_name, CAST(rk AS INTEGER) AS rank, partition_key, n_records, n_records / total AS share
+FROM k JOIN t ON k.stream_name = t.stream_name WHERE rk <= 5
+"""
+
+LATE_LANDING_REPORT_SQL = """
+WITH r AS (
+  SELECT stream_name, shard_id, sequence_number,
+         min(approximate_arrival_ts) AS arrival, min(landed_ts) AS landed
+  FROM kinesis_records GROUP BY stream_name, shard_id, sequence_number)
+SELECT stream_name, CAST(arrival AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_records,
+       count(*) FILTER (WHERE epoch_us(landed) - epoch_us(arrival) > 3600000000) AS n_late,
+       CAST(floor(max(epoch_us(landed) - epoch_us(arrival)) / 1000000) AS BIGINT) AS max_delay_s
+FROM r GROUP BY ALL
+"""
+
+KINESIS_CHECKPOINT_POSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT stream_name, shard_id, sequence_number FROM kinesis_records),
+a AS (SELECT stream_name, shard_id, count(*) AS n,
+             arg_max(sequence_number, lpad(sequence_number, 100, '0')) AS last_sequence
+      FROM r GROUP BY stream_name, shard_id)
+SELECT s.stream_name, s.shard_id, coalesce(a.n, 0) AS n_records, a.last_sequence,
+       s.ending_sequence IS NOT NULL AS finished
+FROM kinesis_shards s LEFT JOIN a ON s.stream_name = a.stream_name AND s.shard_id = a.shard_id
+"""
+
+ROLL_BY_TIME_SQL = """
+WITH r AS (
+  SELECT DISTINCT shard_id, sequence_number, approximate_arrival_ts AS ts, octet_length(data) + 1 AS b
+  FROM kinesis_records WHERE stream_name = 'telemetry-ingest'),
+w AS (SELECT shard_id, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS window_start, b FROM r)
+SELECT shard_id, window_start, window_start + INTERVAL 1 HOUR AS commit_ts, count(*) AS n_messages,
+       CAST(sum(b) AS BIGINT) AS n_bytes,
+       'telemetry/raw/' || strftime((window_start + INTERVAL 1 HOUR) AT TIME ZONE 'UTC', '%Y-%m-%d/%H%M%S')
+         || '.000000000' AS object_key
+FROM w GROUP BY shard_id, window_start
+"""

@@ -108,7 +108,8 @@ def apply_transform(df: DataFrame, payload: str, transformer: Transformer | None
     """Run ``transformer`` on ``df[payload]``; split by the transform-error mode.
 
     ``delivered`` carries every input column plus ``failed`` and ``out_col``;
-    ``quarantined`` holds failed rows with the original payload and ``reason``.
+    in ``quarantine`` mode ``quarantined`` holds the failed rows with their
+    original payload and ``reason`` (in other modes it is empty).
     """
     if mode not in TRANSFORM_MODES:
         raise ValueError(f"transform_errors must be one of {TRANSFORM_MODES}, got {mode!r}")
@@ -119,7 +120,8 @@ def apply_transform(df: DataFrame, payload: str, transformer: Transformer | None
     t = df.withColumn("_value", value).withColumn("reason", error)
     t = t.withColumn("failed", F.col("reason").isNotNull() | F.col("_value").isNull())
     t = t.withColumn("reason", F.when(F.col("failed"), F.coalesce(F.col("reason"), F.lit("failed"))))
-    quarantined = t.filter(F.col("failed")).drop("_value")
+    failed_rows = t.filter(F.col("failed")).drop("_value")
+    quarantined = failed_rows if mode == "quarantine" else failed_rows.filter(F.lit(False))
     if mode == "quarantine":
         delivered = t.filter(~F.col("failed"))
         delivered = delivered.withColumn(out_col, F.col("_value"))
