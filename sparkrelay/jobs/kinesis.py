@@ -18,7 +18,7 @@ from ..functions.keys import numeric_key
 from ..functions.text import decode_utf8, split_lines
 from ..functions.timefmt import object_key
 from ..operators import reports, shards
-from ..operators.archive import read_text_archive, readback_daily, to_publish, with_object_keys
+from ..operators.archive import read_objects, readback_daily, to_publish, with_object_keys
 from ..operators.dedup import exactly_once, retry_marks
 from ..operators.rolling import RollLimits, roll, roll_by_window
 from ..plans.archive import ArchiveSpec, plan_archive, write_archive
@@ -185,7 +185,7 @@ def archive_readback_daily(spark: SparkSession, tables: str, root: str | None =
     run = plan_archive(m, spec, ["shard_id"], ["seq_key"], "sequence_number", "data",
                        "approximate_arrival_ts", with_labels=True)
     write_archive(run, root, ["shard_id"], "sequence_number", [numeric_key(F.col("sequence_number"))])
-    return readback_daily(read_text_archive(spark, f"{root}/objects")).select(
+    return readback_daily(read_objects(spark, f"{root}/objects")).select(
         "day", "n_objects", "n_lines", "n_bytes")
 
 

@@ -3,11 +3,18 @@
 Each segment of :mod:`sparkrelay.operators.rolling` becomes one object.  The
 manifest names it ``folder/yyyy-MM-dd/HHmmss.nnnnnnnnn`` from its commit
 time, filed under the commit day (which can be later than its messages' day).
-Keys can repeat across partitions when commits coincide, so the physical
-layout written by Spark is ``<root>/day=<commit day>/segment=<partition>.<id>/``
-with exactly one file per segment: the rows of one segment are routed to one
-task before the write.  Messages are written followed by a newline, unescaped,
-so a message holding k newlines reads back as k+1 lines.
+Keys can repeat across partitions when commits coincide, so each object is
+written at ``<root>/<object_key>.<partition>.<segment_id>``: the day folders
+of the key, and a suffix that makes it unique.  Messages are written followed
+by a newline, unescaped, so a message holding k newlines reads back as k+1
+lines.
+
+Objects are written by :func:`write_objects`: rows are routed to tasks by
+segment and sorted, and each task streams every segment it holds into one
+object, through ``pyarrow.fs`` (local, HDFS or S3 paths).  A local object is
+written under a temporary name and renamed; an object store publishes it
+whole on close.  Names depend only on the segment, so a retried task
+rewrites the same objects.
 """
 
 from __future__ import annotations
@@ -15,8 +22,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.timefmt import object_key, utc_day
 
@@ -27,36 +36,76 @@ def with_object_keys(segments: DataFrame, folder: str, commit_col: str = "commit
             .withColumn("day", utc_day(F.col(commit_col))))
 
 
-def segment_name(source_partition: Column, segment_id: Column) -> Column:
-    return F.concat_ws(".", source_partition.cast("string"), segment_id.cast("string"))
-
-
-def write_text_archive(lines: DataFrame, root: str, order_cols: Sequence[str | Column],
-                       replace_days: bool = False) -> None:
-    """Write ``lines`` (``day``, ``segment``, ``line``) as one text object per segment.
-
-    ``line`` may be string or binary; bytes are written as they are.  With
-    ``replace_days`` only the day folders present in ``lines`` are replaced
-    (dynamic partition overwrite); otherwise objects are added.
+def _filesystem(root: str):
+    import pyarrow.fs as pafs
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root[len("file:"):] if root.startswith("file:") else root
+
+
+WRITTEN_SCHEMA = StructType([StructField("object_path", StringType()), StructField("n_lines", LongType()),
+                             StructField("n_bytes", LongType())])
+
+
+class _ObjectWriter:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def __call__(self, batches):
+        fs, base = _filesystem(self.root)
+        local = type(fs).__name__ == "LocalFileSystem"
+        current, out, n, nbytes, tmp = None, None, 0, 0, None
+        done = []
+
+        def finish():
+            out.close()
+            if local:
+                fs.move(tmp, f"{base}/{current}")
+            done.append((f"{self.root}/{current}", n, nbytes))
+
+        for pdf in batches:
+            paths = pdf["object"].to_numpy()
+            lines = pdf["line"].to_numpy()
+            for i in range(len(pdf)):
+                if paths[i] != current:
+                    if current is not None:
+                        finish()
+                    current, n, nbytes = paths[i], 0, 0
+                    final = f"{base}/{current}"
+                    fs.create_dir(final.rsplit("/", 1)[0], recursive=True)
+                    tmp = final + ".inprogress" if local else final
+                    out = fs.open_output_stream(tmp)
+                data = bytes(lines[i]) + b"\n"
+                out.write(data)
+                n += 1
+                nbytes += len(data)
+            if done:
+                yield pd.DataFrame(done, columns=WRITTEN_SCHEMA.fieldNames())
+                done = []
+        if current is not None:
+            finish()
+        if done:
+            yield pd.DataFrame(done, columns=WRITTEN_SCHEMA.fieldNames())
+
+
+def write_objects(lines: DataFrame, root: str, order_cols: Sequence[str | Column]) -> DataFrame:
+    """Write ``lines`` (``object``: relative path, ``line``: binary or string) as objects.
+
+    Returns one row per written object (path, lines, bytes); the write
+    happens when that DataFrame is computed, so compute it once.
     """
     ordered = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    out = (lines.repartition("day", "segment")
-           .sortWithinPartitions("day", "segment", *ordered)
-           .select("day", "segment", F.col("line").cast("string").alias("value")))
-    w = out.write.partitionBy("day", "segment").option("lineSep", "\n")
-    if replace_days:
-        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        w = w.mode("append")
-    w.text(root)
-
-
-def read_text_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of an archive: ``day``, ``segment``, ``line`` (raw bytes as string), object path and size."""
-    df = spark.read.option("lineSep", "\n").text(root)
-    return df.select(F.col("day").cast("date").alias("day"), F.col("segment").cast("string").alias("segment"),
-                     F.col("value").alias("line"),
-                     F.col("_metadata.file_path").alias("object_path"),
+    prep = (lines.select("object", F.col("line").cast("binary").alias("line"), *ordered)
+            .repartition("object").sortWithinPartitions("object", *ordered).select("object", "line"))
+    return prep.mapInPandas(_ObjectWriter(root), WRITTEN_SCHEMA)
+
+
+def read_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of written objects with their day folder, object path and size."""
+    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    path = F.col("_metadata.file_path")
+    return df.select(F.to_date(F.regexp_extract(path, r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1)).alias("day"),
+                     F.col("value").alias("line"), path.alias("object_path"),
                      F.col("_metadata.file_size").alias("object_size"))
 
 

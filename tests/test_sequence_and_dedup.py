@@ -1,4 +1,6 @@
 import random
+
+import pytest
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -7,11 +9,13 @@ from sparkrelay.operators.dedup import renewal_repeats, retry_marks
 from sparkrelay.operators.sequence import sequence_within
 
 
-def test_sequence_within_hot_group(spark):
+@pytest.mark.parametrize("max_group_rows", [100, 10**9])
+def test_sequence_within_hot_group(spark, max_group_rows):
     rnd = random.Random(7)
     rows = [("hot" if i % 3 == 0 else f"k{rnd.randrange(50)}", rnd.randrange(10**9), i) for i in range(6000)]
     df = spark.createDataFrame(rows, "g string, o long, id long")
-    got = {r.id: r.seq for r in sequence_within(df, ["g"], ["o", "id"], "seq", num_partitions=16).collect()}
+    got = {r.id: r.seq for r in sequence_within(df, ["g"], ["o", "id"], "seq", num_partitions=16,
+                                                max_group_rows=max_group_rows).collect()}
     groups = defaultdict(list)
     for g, o, i in rows:
         groups[g].append((o, i))
