@@ -36,7 +36,8 @@ def with_object_keys(segments: DataFrame, folder: str, commit_col: str = "commit
             .withColumn("day", utc_day(F.col(commit_col))))
 
 
-def _filesystem(root: str):
+def filesystem_for(root: str):
+    """A ``pyarrow.fs`` filesystem and the path inside it (local paths, ``file:``, ``s3://``, ``hdfs://``)."""
     import pyarrow.fs as pafs
     if "://" in root:
         return pafs.FileSystem.from_uri(root)
@@ -52,7 +53,7 @@ class _ObjectWriter:
         self.root = root.rstrip("/")
 
     def __call__(self, batches):
-        fs, base = _filesystem(self.root)
+        fs, base = filesystem_for(self.root)
         local = type(fs).__name__ == "LocalFileSystem"
         current, out, n, nbytes, tmp = None, None, 0, 0, None
         done = []
