@@ -174,9 +174,14 @@ class Rolled:
     labels: DataFrame | None
 
 
+# Messages one task rolls before a partition is split across tasks.
+MAX_PARTITION_ROWS_PER_TASK = 2_000_000
+
+
 def roll(messages: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str | Column],
          id_col: str, ts_col: str, bytes_col: str, limits: RollLimits,
-         flag_cols: Sequence[str] = (), with_labels: bool = False) -> Rolled:
+         flag_cols: Sequence[str] = (), with_labels: bool = False,
+         max_partition_rows: int = MAX_PARTITION_ROWS_PER_TASK) -> Rolled:
     """Cut each ``key_cols`` partition of ``messages`` into segments.
 
     ``order_cols`` give the message order (unique within a partition);
@@ -188,6 +193,10 @@ def roll(messages: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str
     count per flag.  ``labels`` (when asked): key columns, ``message_id`` and
     ``segment_id`` of every message.  Asking for labels checkpoints the roll
     (``spark.checkpoint.dir`` must be set).
+
+    When some source partition holds more than ``max_partition_rows``
+    messages, the roll is split across tasks at sync points
+    (:mod:`sparkrelay.operators.rolling_split`); the result is the same.
     """
     key_cols = list(key_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
@@ -196,6 +205,17 @@ def roll(messages: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str
                            F.col(bytes_col).cast("long").alias("_bytes"),
                            *[F.col(c).cast("int").alias(c) for c in flag_cols])
     order_names = [c for c in prep.columns if c not in (*key_cols, "_id", "_ts_us", "_bytes", *flag_cols)]
+    biggest = prep.groupBy(*key_cols).count().agg(F.max("count")).first()[0] or 0
+    if biggest > max_partition_rows:
+        from .rolling_split import roll_split
+        id_type = messages.schema[id_col].dataType
+        segs, labels = roll_split(prep.withColumn("_id", F.col("_id").cast("string")), key_cols, order_names,
+                                  flag_cols, limits, with_labels)
+        segs = (segs.withColumn("first_id", F.col("first_id").cast(id_type))
+                .withColumn("last_id", F.col("last_id").cast(id_type)))
+        if labels is not None:
+            labels = labels.withColumn("message_id", F.col("message_id").cast(id_type))
+        return Rolled(segs, labels)
     prep = (prep.repartition(*key_cols).sortWithinPartitions(*key_cols, *order_names)
             .select(*key_cols, "_id", "_ts_us", "_bytes", *flag_cols))
     schema = messages.schema

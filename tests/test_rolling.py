@@ -1,5 +1,6 @@
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkrelay.operators.rolling import RollLimits, roll, roll_by_window
@@ -52,13 +53,14 @@ def test_zero_limit_commits_every_message(spark):
     assert sorted((x.segment_id, x.reason, x.n_messages) for x in segs) == [(i, "size", 1) for i in range(5)]
 
 
-def test_matches_plain_rule_on_landed_records(spark, sf01):
+@pytest.mark.parametrize("max_partition_rows", [10**9, 50])
+def test_matches_plain_rule_on_landed_records(spark, sf01, max_partition_rows):
     from sparkrelay.jobs.kinesis import messages
     m = messages(spark, sf01)
     S, D = 2048, timedelta(minutes=60)
     got = {(r.shard_id, r.segment_id): (r.n_messages, r.n_bytes, r.reason)
            for r in roll(m, ["shard_id"], ["seq_key"], "sequence_number", "approximate_arrival_ts", "bytes",
-                         RollLimits(S, D)).segments.collect()}
+                         RollLimits(S, D), max_partition_rows=max_partition_rows).segments.collect()}
     per_shard = {}
     for r in m.select("shard_id", "sequence_number", F.unix_micros("approximate_arrival_ts").alias("t"),
                       "bytes").collect():
@@ -91,3 +93,36 @@ def test_clock_aligned_windows(spark):
                for r in roll_by_window(df, ["k"], "ts", "b", timedelta(minutes=60)).collect())
     assert w == [(datetime(2024, 1, 1, 23), datetime(2024, 1, 2, 0), 2, 7),
                  (datetime(2024, 1, 2, 1), datetime(2024, 1, 2, 2), 1, 5)]
+
+
+def _compare_split(spark, df, limits, flags=()):
+    cols = ["k", "segment_id", "n_messages", "n_bytes", "commit_ts", "reason", "first_id", "last_id", *flags]
+    one = roll(df, ["k"], ["seq"], "seq", "ts", "b", limits, flag_cols=flags, with_labels=True)
+    split = roll(df, ["k"], ["seq"], "seq", "ts", "b", limits, flag_cols=flags, with_labels=True,
+                 max_partition_rows=10)
+    assert {tuple(r) for r in split.segments.select(*cols).collect()} == \
+        {tuple(r) for r in one.segments.select(*cols).collect()}
+    lab = ["k", "message_id", "segment_id"]
+    assert {tuple(r) for r in split.labels.select(*lab).collect()} == {tuple(r) for r in one.labels.select(*lab).collect()}
+
+
+def test_split_roll_equals_one_task_roll(spark):
+    import random
+    rnd = random.Random(3)
+    rows, t = [], datetime(2024, 1, 1)
+    for i in range(4000):
+        key = "hot" if i % 3 else f"k{i % 7}"
+        # Mostly dense arrivals, with an occasional long pause and a rare large message.
+        t += timedelta(seconds=rnd.choice([1, 5, 30, 60, 600]) if rnd.random() < 0.97 else 7200)
+        b = 5000 if rnd.random() < 0.01 else rnd.randrange(10, 400)
+        rows.append((key, i, t, b, rnd.random() < 0.2))
+    df = spark.createDataFrame(rows, "k string, seq long, ts timestamp, b long, bad boolean")
+    _compare_split(spark, df, RollLimits(2048, timedelta(minutes=30)), flags=("bad",))
+    _compare_split(spark, df, RollLimits(4096, None))
+    _compare_split(spark, df, RollLimits(None, timedelta(minutes=10)))
+
+
+def test_split_roll_without_sync_points(spark):
+    # Evenly spaced equal messages: no chunk ever forgets its past; pass 2 does all the work.
+    df = frame(spark, [("hot", i, datetime(2024, 1, 1) + timedelta(seconds=i), 100) for i in range(500)])
+    _compare_split(spark, df, RollLimits(1000, timedelta(minutes=3)))
