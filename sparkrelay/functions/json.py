@@ -79,6 +79,32 @@ def invalid_reason(payload: Column) -> Column:
             .when(~one_value, F.lit(NOT_JSON)))
 
 
+def guard_parse(payload: Column) -> Column:
+    """The one parse a message needs: the guard array of valid UTF-8 payloads, else NULL.
+
+    Put it in a column of its own and derive the object and the reason from
+    that column (:func:`object_of`, :func:`reason_of`), so each message is
+    parsed once.
+    """
+    s = raw_string(payload)
+    return F.when(F.is_valid_utf8(s), _guarded(s))
+
+
+def object_of(guard: Column, payload: Column) -> Column:
+    """The VARIANT object from a :func:`guard_parse` column, else NULL."""
+    return F.when(_guard_holds(guard) & _opens_object(raw_string(payload)), F.try_variant_get(guard, "$[0]", "variant"))
+
+
+def reason_of(guard: Column, payload: Column) -> Column:
+    """:func:`invalid_reason` from a :func:`guard_parse` column."""
+    s = raw_string(payload)
+    one_value = _guard_holds(guard)
+    return (F.when(payload.isNull() | (F.octet_length(F.btrim(s, F.lit(JSON_WS))) == 0), F.lit(EMPTY))
+            .when(~F.is_valid_utf8(s), F.lit(NOT_UTF8))
+            .when(one_value & ~_opens_object(s), F.lit(NOT_OBJECT))
+            .when(~one_value, F.lit(NOT_JSON)))
+
+
 def json_literal(json_text: str) -> Column:
     """A constant JSON value given as JSON text, as VARIANT (folded once)."""
     return F.parse_json(F.lit(json_text))

@@ -32,11 +32,20 @@ FAILED_OUTPUT = ""
 
 
 class Transformer:
-    """Message to message; ``apply(payload) -> (value, error)`` as Columns."""
+    """Message to message; ``apply(payload) -> (value, error)`` as Columns.
+
+    ``transform(df, payload)`` adds ``_value`` and ``reason`` to ``df``;
+    transformers that need helper columns (to share one parse between the
+    value and the error) override it.
+    """
 
     def apply(self, payload: Column) -> tuple[Column, Column]:
         raise NotImplementedError
 
+    def transform(self, df: DataFrame, payload: str) -> DataFrame:
+        value, error = self.apply(F.col(payload))
+        return df.withColumn("_value", value).withColumn("reason", error)
+
 
 @dataclass
 class JsonAppend(Transformer):
@@ -50,14 +59,20 @@ class JsonAppend(Transformer):
     fields: Mapping[str, str | Column] = field(default_factory=dict)
     escape_html: bool = False
 
-    def apply(self, payload: Column) -> tuple[Column, Column]:
-        obj = J.parse_object_bytes(payload)
+    def _text(self, obj: Column) -> Column:
         values = {k: (J.json_literal(v) if isinstance(v, str) else J.as_variant(v))
                   for k, v in self.fields.items()}
         text = J.to_text(J.set_fields(obj, values))
-        if self.escape_html:
-            text = J.html_escape(text)
-        return text, J.invalid_reason(payload)
+        return J.html_escape(text) if self.escape_html else text
+
+    def apply(self, payload: Column) -> tuple[Column, Column]:
+        return self._text(J.parse_object_bytes(payload)), J.invalid_reason(payload)
+
+    def transform(self, df: DataFrame, payload: str) -> DataFrame:
+        p = F.col(payload)
+        g = df.withColumn("_guard", J.guard_parse(p))
+        return (g.withColumn("_value", self._text(J.object_of(F.col("_guard"), p)))
+                .withColumn("reason", J.reason_of(F.col("_guard"), p)).drop("_guard"))
 
 
 @dataclass
@@ -116,8 +131,11 @@ def apply_transform(df: DataFrame, payload: str, transformer: Transformer | None
     if transformer is None:
         out = df.withColumn("failed", F.lit(False)).withColumn(out_col, F.col(payload))
         return Transformed(out, out.limit(0).withColumn("reason", F.lit(None).cast("string")))
-    value, error = transformer.apply(F.col(payload))
-    t = df.withColumn("_value", value).withColumn("reason", error)
+    t = transformer.transform(df, payload)
+    # Counting outcomes here also keeps the split below from being pushed
+    # under the transform, which would evaluate it a second time in the filter.
+    t = t.observe(f"transform_{id(t)}", F.count(F.lit(1)).alias("n_messages"),
+                  F.count("reason").alias("n_failed"))
     t = t.withColumn("failed", F.col("reason").isNotNull() | F.col("_value").isNull())
     t = t.withColumn("reason", F.when(F.col("failed"), F.coalesce(F.col("reason"), F.lit("failed"))))
     failed_rows = t.filter(F.col("failed")).drop("_value")
