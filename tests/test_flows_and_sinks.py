@@ -86,3 +86,29 @@ def test_flow_validation(spark, sf01):
     from sparkrelay.jobs.flows import flow_config_validation
     v = {r.flow_id: r.valid for r in flow_config_validation(spark, sf01).collect()}
     assert v[11] is False and v[1] and v[3] and v[7]
+
+
+def test_sink_data_source_batch_and_stream(spark, sf01):
+    import json as _json
+    import os
+
+    from sparkrelay.jobs.streams import landing_stream
+    from sparkrelay.sinks.datasource import register
+    register(spark)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    d = spark.read.parquet(f"{sf01}/amqp_deliveries.parquet").filter("queue = 'audit_mirror'")
+    sink = KinesisSink("audit-trail", "mirror-1", F.col("body"), None)
+    fields = [c.alias(n) for n, c in sink.fields.items()]
+    (d.select("delivery_id", *fields).write.format("relay_sink").option("client", "recording")
+     .option("path", f"{work}/batch").option("totals_path", f"{work}/totals").mode("append").save())
+    got = spark.read.parquet(f"{work}/batch")
+    assert {(r.delivery_id, bytes(r.data)) for r in got.collect()} == {(r.delivery_id, bytes(r.body)) for r in d.collect()}
+    assert _json.load(open(f"{work}/totals/write.json")) == {"sent": d.count(), "failed": 0}
+    s = landing_stream(spark, sf01, "amqp_deliveries").filter("queue = 'audit_mirror'")
+    q = (s.select("delivery_id", *fields).writeStream.format("relay_sink").option("client", "recording")
+         .option("path", f"{work}/stream").option("totals_path", f"{work}/stream-totals")
+         .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.read.parquet(f"{work}/stream").count() == d.count()
+    sent = sum(_json.load(open(f"{work}/stream-totals/{f}"))["sent"] for f in os.listdir(f"{work}/stream-totals"))
+    assert sent == d.count()
