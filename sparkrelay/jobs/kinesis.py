@@ -18,7 +18,8 @@ from ..functions.keys import numeric_key
 from ..functions.text import decode_utf8, split_lines
 from ..functions.timefmt import object_key
 from ..operators import reports, shards
-from ..operators.archive import read_objects, readback_daily, to_publish, with_object_keys
+from ..operators.archive import (day_objects, read_objects, readback_daily, to_publish, with_object_keys,
+                                 write_objects)
 from ..operators.dedup import exactly_once, retry_marks
 from ..operators.rolling import RollLimits, roll, roll_by_window
 from ..plans.archive import ArchiveSpec, plan_archive, write_archive
@@ -274,12 +275,14 @@ def archive_backfill(spark: SparkSession, tables: str, root: str | None = None,
 
 
 def archive_sink(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    """Audit payloads written as lines into day folders (no rolling) and read back."""
+    """Audit payloads written as lines into ``audit/<yyyy-MM-dd>/`` objects (no rolling) and read back."""
     root = root or new_work_dir(spark, "audit-lines")
     m = messages(spark, tables, AUDIT).withColumn("day", F.to_date("approximate_arrival_ts"))
-    write_lines(m, f"{root}/audit", message=F.col("data").cast("string"), partition_by=["day"])
-    back = read_lines(spark, f"{root}/audit")
-    return back.select(F.col("day").cast("date").alias("day"), F.col("value").alias("line"))
+    named = day_objects(m, "audit", "day", "shard_id", "sequence_number").withColumn("line", F.col("data"))
+    write_objects(named, root, [numeric_key(F.col("sequence_number"))]).write.mode("overwrite").parquet(
+        f"{root}-written")
+    back = read_objects(spark, f"{root}/audit")
+    return back.select("day", "line")
 
 
 def rabbitmq_sink(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -101,6 +101,28 @@ def write_objects(lines: DataFrame, root: str, order_cols: Sequence[str | Column
     return prep.mapInPandas(_ObjectWriter(root), WRITTEN_SCHEMA)
 
 
+# Messages per object when an archive has no rolling limits.
+MESSAGES_PER_OBJECT = 1_000_000
+
+
+def day_objects(messages: DataFrame, folder: str, day_col: str, part_col: str, id_col: str,
+                per_object: int = MESSAGES_PER_OBJECT) -> DataFrame:
+    """Name objects ``folder/<yyyy-MM-dd>/<partition>-<bucket>`` for an archive without rolling.
+
+    A day of one partition is spread over ``ceil(n / per_object)`` objects by a
+    hash of the message id, so no object (and no writing task) grows with the
+    size of a day.  Returns ``messages`` with an ``object`` column.
+    """
+    counts = messages.groupBy(day_col, part_col).agg(F.count(F.lit(1)).alias("_n"))
+    buckets = counts.select(day_col, part_col,
+                            F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(per_object))).alias("_b"))
+    m = messages.join(buckets, [day_col, part_col])
+    safe = F.regexp_replace(F.col(part_col).cast("string"), "[^A-Za-z0-9_.=-]", "_")
+    return m.withColumn("object", F.concat_ws(
+        "/", F.lit(folder.rstrip("/")), F.date_format(F.col(day_col), "yyyy-MM-dd"),
+        F.concat(safe, F.lit("-"), F.pmod(F.xxhash64(F.col(id_col)), F.col("_b")).cast("string")))).drop("_b")
+
+
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
     """Lines of written objects with their day folder, object path and size."""
     df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)

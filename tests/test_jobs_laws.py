@@ -170,3 +170,11 @@ def test_counts_and_relays(spark, sf01):
     assert run.n_read == run.n_sent + run.n_failed + run.n_quarantined
     q = flows.quarantine_reasons(spark, sf01)
     assert set(r.reason for r in q.collect()) <= {"empty", "not_utf8", "not_object", "not_json"}
+
+
+def test_archive_sink_day_folders(spark, sf01):
+    back = kinesis.archive_sink(spark, sf01)
+    got = {r.day: r.b for r in back.groupBy("day").agg(F.sum(F.octet_length("line") + 1).alias("b")).collect()}
+    src = kinesis.messages(spark, sf01, "audit-trail").groupBy(F.to_date("approximate_arrival_ts").alias("day")).agg(
+        F.sum(F.octet_length("data") + 1).alias("b"))
+    assert got == {r.day: r.b for r in src.collect()}
