@@ -412,3 +412,84 @@ SELECT shard_id, window_start, window_start + INTERVAL 1 HOUR AS commit_ts, coun
          || '.000000000' AS object_key
 FROM w GROUP BY shard_id, window_start
 """
+
+
+# Size-or-time rolling as a recursive CTE: one message per shard per step,
+# carrying the open segment's id, count, bytes and t0 (microseconds).
+ROLLING_SQL_TEMPLATE = """
+WITH RECURSIVE msgs AS (
+  SELECT shard_id, sequence_number, epoch_us(approximate_arrival_ts) AS t, octet_length(data) + 1 AS b,
+         row_number() OVER (PARTITION BY shard_id
+                            ORDER BY length(ltrim(sequence_number, '0')), ltrim(sequence_number, '0')) AS rn
+  FROM (SELECT DISTINCT shard_id, sequence_number, approximate_arrival_ts, data
+        FROM kinesis_records WHERE stream_name = '{stream}')),
+steps AS (
+  -- state after each message: seg (open segment id), n, nb, t0; and what the message closed
+  SELECT shard_id, rn, t, b, sequence_number,
+         0 AS msg_seg, FALSE AS closed_prev, NULL::BIGINT AS prev_commit,
+         (b >= {S}) OR (t >= t + {D}) AS closed_own,
+         CASE WHEN b >= {S} THEN 'size' WHEN t >= t + {D} THEN 'idle' END AS own_reason,
+         CASE WHEN b >= {S} THEN 1 ELSE 0 END AS seg,
+         CASE WHEN b >= {S} THEN 0 ELSE 1 END AS n,
+         CASE WHEN b >= {S} THEN 0 ELSE b END AS nb,
+         t AS t0
+  FROM msgs WHERE rn = 1
+  UNION ALL
+  SELECT m.shard_id, m.rn, m.t, m.b, m.sequence_number,
+         x.seg1 AS msg_seg, x.tc AS closed_prev, CASE WHEN x.tc THEN s.t0 + {D} END AS prev_commit,
+         x.sc OR x.ic AS closed_own,
+         CASE WHEN x.sc THEN 'size' WHEN x.ic THEN 'idle' END AS own_reason,
+         CASE WHEN x.sc OR x.ic THEN x.seg1 + 1 ELSE x.seg1 END AS seg,
+         CASE WHEN x.sc OR x.ic THEN 0 ELSE x.n1 + 1 END AS n,
+         CASE WHEN x.sc OR x.ic THEN 0 ELSE x.nb1 + m.b END AS nb,
+         CASE WHEN x.sc OR x.ic THEN m.t ELSE x.t01 END AS t0
+  FROM steps s
+  JOIN msgs m ON m.shard_id = s.shard_id AND m.rn = s.rn + 1
+  CROSS JOIN LATERAL (
+    SELECT tc, seg1, t01, n1, nb1,
+           nb1 + m.b >= {S} AS sc,
+           NOT (nb1 + m.b >= {S}) AND m.t >= t01 + {D} AS ic
+    FROM (SELECT s.n > 0 AND m.t >= s.t0 + {D} AS tc) a,
+    LATERAL (SELECT CASE WHEN tc THEN s.seg + 1 ELSE s.seg END AS seg1,
+                    CASE WHEN tc THEN s.t0 + {D} ELSE s.t0 END AS t01,
+                    CASE WHEN tc THEN 0 ELSE s.n END AS n1,
+                    CASE WHEN tc THEN 0 ELSE s.nb END AS nb1) c
+  ) x),
+segs AS (
+  SELECT shard_id, msg_seg AS segment_id, count(*) AS n_messages, CAST(sum(b) AS BIGINT) AS n_bytes,
+         arg_min(sequence_number, rn) AS first_sequence, arg_max(sequence_number, rn) AS last_sequence,
+         max(rn) AS last_rn
+  FROM steps GROUP BY shard_id, msg_seg),
+ends AS (
+  SELECT g.*, l.closed_own, l.own_reason, l.t AS last_t, nx.prev_commit
+  FROM segs g
+  JOIN steps l ON l.shard_id = g.shard_id AND l.rn = g.last_rn
+  LEFT JOIN steps nx ON nx.shard_id = g.shard_id AND nx.rn = g.last_rn + 1)
+SELECT shard_id, segment_id, n_messages, n_bytes,
+       make_timestamptz(CASE WHEN closed_own THEN last_t WHEN prev_commit IS NOT NULL THEN prev_commit ELSE last_t END)
+         AS commit_ts,
+       CASE WHEN closed_own THEN own_reason WHEN prev_commit IS NOT NULL THEN 'time' ELSE 'flush' END AS reason,
+       first_sequence, last_sequence
+FROM ends
+"""
+
+
+def rolling_sql(stream: str, max_bytes: int, max_age_us: int) -> str:
+    return ROLLING_SQL_TEMPLATE.format(stream=stream, S=max_bytes, D=max_age_us)
+
+
+ROLL_BY_SIZE_OR_TIME_SQL = rolling_sql(TELEMETRY, 2048, 3_600_000_000)
+
+# No duration: a limit no gap reaches.
+ROLL_BY_SIZE_SQL = ("SELECT shard_id, segment_id, n_messages, n_bytes, first_sequence, last_sequence FROM ("
+                    + rolling_sql(TELEMETRY, 2048, 10**18) + ")")
+
+ARCHIVE_OBJECT_KEYS_SQL = (
+    "SELECT shard_id, segment_id, CAST(commit_ts AT TIME ZONE 'UTC' AS DATE) AS day, "
+    "'telemetry/raw/' || strftime(commit_ts AT TIME ZONE 'UTC', '%Y-%m-%d/%H%M%S.%f') || '000' AS object_key "
+    "FROM (" + ROLL_BY_SIZE_OR_TIME_SQL + ")")
+
+ARCHIVE_PUBLISH_SQL = (
+    "SELECT shard_id, segment_id, object_key, n_messages FROM (SELECT k.*, r.n_messages, r.commit_ts FROM ("
+    + ARCHIVE_OBJECT_KEYS_SQL + ") k JOIN (" + ROLL_BY_SIZE_OR_TIME_SQL + ") r USING (shard_id, segment_id)) "
+    "WHERE commit_ts <= TIMESTAMPTZ '2024-06-15 00:00:00+00'")
