@@ -493,3 +493,22 @@ ARCHIVE_PUBLISH_SQL = (
     "SELECT shard_id, segment_id, object_key, n_messages FROM (SELECT k.*, r.n_messages, r.commit_ts FROM ("
     + ARCHIVE_OBJECT_KEYS_SQL + ") k JOIN (" + ROLL_BY_SIZE_OR_TIME_SQL + ") r USING (shard_id, segment_id)) "
     "WHERE commit_ts <= TIMESTAMPTZ '2024-06-15 00:00:00+00'")
+
+LANDING_EXACTLY_ONCE_SQL = """
+SELECT stream_name, shard_id, sequence_number, any_value(approximate_arrival_ts) AS approximate_arrival_ts,
+       any_value(partition_key) AS partition_key, any_value(data) AS data,
+       any_value(encryption_type) AS encryption_type, any_value(landed_ts) AS landed_ts, count(*) AS n_landings
+FROM kinesis_records GROUP BY stream_name, shard_id, sequence_number
+"""
+
+KINESIS_RETRY_DEDUP_SQL = """
+WITH r AS (SELECT DISTINCT stream_name, shard_id, sequence_number, partition_key, data, approximate_arrival_ts
+           FROM kinesis_records),
+o AS (SELECT *, lag(epoch_ms(approximate_arrival_ts)) OVER (
+        PARTITION BY stream_name, partition_key, data
+        ORDER BY approximate_arrival_ts, length(ltrim(sequence_number, '0')), ltrim(sequence_number, '0')) AS prev_ms
+      FROM r)
+SELECT stream_name, shard_id, sequence_number,
+       coalesce(epoch_ms(approximate_arrival_ts) - prev_ms <= 1000, false) AS is_retry
+FROM o
+"""

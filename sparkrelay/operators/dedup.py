@@ -104,9 +104,10 @@ def renewal_repeats(frames: DataFrame, tail: int = 3) -> DataFrame:
     previous connection.
     """
     conns = connection_order(frames)
-    tails = (frames.join(conns.select("feed_id", F.col("connection_id"), "max_frame_no"),
-                         ["feed_id", "connection_id"])
-             .filter(F.col("frame_no") > F.col("max_frame_no") - F.lit(tail))
+    last_first = Window.partitionBy("feed_id", "connection_id").orderBy(F.col("frame_no").desc(),
+                                                                       F.col("capture_id").desc())
+    tails = (frames.withColumn("_from_end", F.row_number().over(last_first))
+             .filter(F.col("_from_end") <= F.lit(tail))
              .select("feed_id", F.col("connection_id").alias("prev_connection_id"), "payload")
              .dropDuplicates())
     heads = (frames.filter(F.col("frame_no") <= F.lit(tail))

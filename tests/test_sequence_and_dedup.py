@@ -67,3 +67,14 @@ def test_renewal_repeats_rule(spark):
         "received_ts", F.to_timestamp("received_ts"))
     got = {r.capture_id: r.is_repeat for r in renewal_repeats(df).collect()}
     assert got == {1: False, 2: False, 3: False, 4: False, 5: True, 6: True, 7: False, 8: False}
+
+
+def test_merge_landings_adds_counts_without_repeats(spark, sf01):
+    from sparkrelay.operators.dedup import exactly_once, merge_landings
+    recs = spark.read.parquet(f"{sf01}/kinesis_records.parquet")
+    clean = exactly_once(recs)
+    merged = merge_landings(clean, recs)
+    key = ["stream_name", "shard_id", "sequence_number"]
+    assert merged.count() == clean.count() == merged.select(*key).distinct().count()
+    assert merged.agg(F.sum("n_landings")).first()[0] == 2 * recs.count()
+    assert exactly_once(clean.drop("n_landings")).filter("n_landings != 1").count() == 0
