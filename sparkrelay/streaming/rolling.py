@@ -141,3 +141,18 @@ def manifest(spark: SparkSession, root: str, key: str, flush: bool = True) -> Da
               .select(key, "segment_id", "n_messages", "n_bytes", F.timestamp_micros("last_us").alias("commit_ts"),
                       F.lit(FLUSH).alias("reason"), "first_id", "last_id"))
     return closed.unionByName(opened)
+
+
+def windows_stream(messages: DataFrame, key_cols: Sequence[str], ts_col: str, bytes_col: str,
+                   minutes: int, delay: str = "10 minutes") -> DataFrame:
+    """Clock-aligned windows on a stream; each window is emitted once the watermark passes its end.
+
+    With append output a window is final when emitted; messages later than the
+    watermark delay are dropped by Spark, so choose ``delay`` to cover the
+    lateness of the source.
+    """
+    w = F.window(F.col(ts_col), f"{minutes} minutes")
+    return (messages.withWatermark(ts_col, delay).groupBy(*key_cols, w.alias("w"))
+            .agg(F.count(F.lit(1)).alias("n_messages"), F.sum(F.col(bytes_col)).cast("long").alias("n_bytes"))
+            .select(*key_cols, F.col("w.start").alias("window_start"), F.col("w.end").alias("commit_ts"),
+                    "n_messages", "n_bytes"))
