@@ -296,13 +296,18 @@ def rabbitmq_sink(spark: SparkSession, tables: str, out: str | None = None) -> D
 
 
 def kinesis_consume_to_lines(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Every telemetry payload written as newline-terminated lines, read back per message."""
+    """Consume every telemetry shard from its oldest record into newline-terminated text files.
+
+    Runs as a stream (``relay_kinesis``) with progress in the checkpoint, so
+    a restart neither loses nor repeats lines; within a shard lines are
+    written in sequence order and child shards after their parents.  One row
+    per line written: its record, 1-based line number and text.
+    """
+    from .streams import export_lines
     out = out or new_work_dir(spark, "exports-telemetry")
-    m = messages(spark, tables)
-    write_lines(m, out, message=F.col("data").cast("string"),
-                order=["shard_id", numeric_key(F.col("sequence_number"))])
-    lines = m.select("shard_id", "sequence_number",
-                     F.posexplode(split_lines(F.col("data"))).alias("_pos", "_line"))
+    written = export_lines(spark, tables, out)
+    lines = written.select(F.col("source_partition").alias("shard_id"), "sequence_number",
+                           F.posexplode(split_lines(F.col("data"))).alias("_pos", "_line"))
     return lines.select("shard_id", "sequence_number", (F.col("_pos") + 1).cast("int").alias("line_no"),
                         decode_utf8(F.col("_line")).alias("line"))
 

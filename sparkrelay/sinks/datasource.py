@@ -72,8 +72,11 @@ def _store(options: dict, name: str, messages) -> dict:
     totals = {"sent": sum(m.sent for m in messages if m), "failed": sum(m.failed for m in messages if m)}
     path = options.get("totals_path")
     if path:
-        from ..operators.archive import filesystem_for
-        fs, base = filesystem_for(path)
+        import pyarrow.fs as pafs
+        if "://" in path:
+            fs, base = pafs.FileSystem.from_uri(path)
+        else:
+            fs, base = pafs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
         fs.create_dir(base, recursive=True)
         with fs.open_output_stream(f"{base}/{name}.json") as out:
             out.write(json.dumps(totals).encode())

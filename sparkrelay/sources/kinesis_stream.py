@@ -6,7 +6,8 @@
 map from shard id to the last sequence number read, kept in the query's
 checkpoint, so a restart resumes after it.  A child shard is read only once
 its parents have been read to their end, so a key's records stay in order
-across splits and merges.
+across splits and merges; the reader keeps the last committed offsets in
+``offsets_path`` (beside the checkpoint) to keep that rule after a restart.
 
 Records come from a shard client named by ``client`` (``landing`` or ``module:Class``), built
 on the driver for offsets and on executors for reading, with the reader's
@@ -32,6 +33,14 @@ def _key(seq: str):
     return (len(s), s)
 
 
+def _fs(path: str):
+    """A ``pyarrow.fs`` filesystem and path; kept here because this module runs by value."""
+    import pyarrow.fs as pafs
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
+
+
 def _client(options: dict):
     name = options.get("client", "landing")
     if name in CLIENTS:
@@ -100,9 +109,21 @@ class KinesisStreamReader(DataSourceStreamReader):
         wanted = options.get("shard_ids")
         self.wanted = set(wanted.split(",")) if wanted else None
         self.client = _client(options)
-        self._last = None
+        self.offsets_path = options.get("offsets_path")
+        self._last = self._committed()
         self._shards = [s for s in self.client.shards() if self.wanted is None or s[0] in self.wanted]
 
+    def _committed(self):
+        """The offsets of the last committed batch, kept beside the checkpoint (option ``offsets_path``)."""
+        if not self.offsets_path:
+            return None
+        import pyarrow.fs as pafs
+        fs, base = _fs(self.offsets_path)
+        if fs.get_file_info(f"{base}/committed.json").type == pafs.FileType.NotFound:
+            return None
+        with fs.open_input_stream(f"{base}/committed.json") as f:
+            return f.read().decode()
+
     def initialOffset(self):
         if self.position == "LATEST":
             return json.dumps({s[0]: self.client.latest(s[0]) for s in self._shards})
@@ -137,7 +158,18 @@ class KinesisStreamReader(DataSourceStreamReader):
             yield (partition.shard, seq, ts, key, bytes(data))
 
     def commit(self, end):
-        pass
+        """Remember the committed offsets, so a restarted reader gates children from them."""
+        if not self.offsets_path:
+            return
+        fs, base = _fs(self.offsets_path)
+        fs.create_dir(base, recursive=True)
+        local = type(fs).__name__ == "LocalFileSystem"
+        target = f"{base}/committed.json"
+        tmp = f"{base}/.committed.json.tmp" if local else target
+        with fs.open_output_stream(tmp) as out:
+            out.write((end if isinstance(end, str) else json.dumps(end)).encode())
+        if local:
+            fs.move(tmp, target)
 
 
 class KinesisDataSource(DataSource):
