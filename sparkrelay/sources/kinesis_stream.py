@@ -110,18 +110,18 @@ class KinesisStreamReader(DataSourceStreamReader):
         self.wanted = set(wanted.split(",")) if wanted else None
         self.client = _client(options)
         self.offsets_path = options.get("offsets_path")
-        self._last = self._committed()
+        self._last = self._planned()
         self._shards = [s for s in self.client.shards() if self.wanted is None or s[0] in self.wanted]
 
-    def _committed(self):
-        """The offsets of the last committed batch, kept beside the checkpoint (option ``offsets_path``)."""
+    def _planned(self):
+        """The end offsets of the last planned batch, kept beside the checkpoint (option ``offsets_path``)."""
         if not self.offsets_path:
             return None
         import pyarrow.fs as pafs
         fs, base = _fs(self.offsets_path)
-        if fs.get_file_info(f"{base}/committed.json").type == pafs.FileType.NotFound:
+        if fs.get_file_info(f"{base}/planned.json").type == pafs.FileType.NotFound:
             return None
-        with fs.open_input_stream(f"{base}/committed.json") as f:
+        with fs.open_input_stream(f"{base}/planned.json") as f:
             return f.read().decode()
 
     def initialOffset(self):
@@ -149,6 +149,16 @@ class KinesisStreamReader(DataSourceStreamReader):
         return self._last
 
     def partitions(self, start, end):
+        """Shard ranges of one batch; its end is saved so a restart gates children from it.
+
+        Spark plans a batch only after its end is in the offset log, and plans
+        it again when a restart finds it unfinished, so the saved end is
+        never behind the checkpoint when ``latestOffset`` next runs.  (Spark
+        commits a batch only while building the next one, so a stopped
+        query's last batch never reaches ``commit``.)
+        """
+        self._last = end if isinstance(end, str) else json.dumps(end)
+        self._save(self._last)
         s, e = json.loads(start), json.loads(end)
         return [ShardRange(k, s.get(k), v) for k, v in e.items() if v is not None and v != s.get(k)]
 
@@ -157,20 +167,22 @@ class KinesisStreamReader(DataSourceStreamReader):
         for seq, ts, key, data in client.read(partition.shard, partition.after, partition.upto):
             yield (partition.shard, seq, ts, key, bytes(data))
 
-    def commit(self, end):
-        """Remember the committed offsets, so a restarted reader gates children from them."""
+    def _save(self, offsets: str) -> None:
         if not self.offsets_path:
             return
         fs, base = _fs(self.offsets_path)
         fs.create_dir(base, recursive=True)
         local = type(fs).__name__ == "LocalFileSystem"
-        target = f"{base}/committed.json"
-        tmp = f"{base}/.committed.json.tmp" if local else target
+        target = f"{base}/planned.json"
+        tmp = f"{base}/.planned.json.tmp" if local else target
         with fs.open_output_stream(tmp) as out:
-            out.write((end if isinstance(end, str) else json.dumps(end)).encode())
+            out.write(offsets.encode())
         if local:
             fs.move(tmp, target)
 
+    def commit(self, end):
+        """Nothing to release: the landing client holds no leases."""
+
 
 class KinesisDataSource(DataSource):
     @classmethod
