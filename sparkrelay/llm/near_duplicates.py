@@ -11,7 +11,7 @@ pairs.  Pairs found are confirmed on the full shingle sets.
 Large groups never expand into all pairs.  Documents with equal sets become one
 node.  Then each node is compared with the leader of each of its keys, the node
 that meets most others, and confirmed links are contracted.  Only pairs that
-share a key but are still apart are compared one by one.
+share a key but are still apart are compared one by one, within the key's rows.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ _CHUNKS, _PLACES = 12, 5
 _SIZE = _CHUNKS * _PLACES
 #: Signatures with fewer equal places belong to pairs below the similarity sought, but for one in a million.
 _LEAST_EQUAL = 29
-#: Nodes of one key that are compared in one task; keys with more are divided into blocks.
-_BLOCK = 4096
+#: Shingles of one key that are compared at once; keys with more are divided into blocks.
+_BLOCK = 2_000_000
 
 _random = np.random.default_rng(60)
 _FACTORS = _random.integers(1, 1 << 32, _SIZE, np.uint32) | np.uint32(1)
@@ -107,31 +107,41 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of one key and block pair in different components whose signatures are near.
+    """Links between different components among the rows of one key and pair of blocks.
 
-    A pair is given only under the first key that it shares, so once in all.
+    A pair is looked at only under the first key that it shares, so once in
+    all, and confirmed here on the full shingle sets.  One link from a node to
+    each other component is given: more would not change the groups.
     """
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
+    def links(rows: pa.Table) -> pa.RecordBatch:
         slot, home = rows["slot"][0].as_py(), rows["home"].to_numpy()
         node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
         s = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, _SIZE)
-        values, back, count = np.unique(component, return_inverse=True, return_counts=True)
-        rare = np.flatnonzero(back != count.argmax())  # every pair sought has a node outside the largest component
+        own = [x.view(np.uint64) for x in rows["shingles"].to_numpy()]
+        size = np.array([len(x) for x in own])
+        _, back, count = np.unique(component, return_inverse=True, return_counts=True)
+        main = back == count.argmax()
         out = []
-        for i in rare.tolist():
-            other = (component != component[i]) & ((back == count.argmax()) | (np.arange(len(node)) > i))
+        for i in np.flatnonzero(~main).tolist():  # every pair sought has a node outside the largest component
+            other = (back != back[i]) & (main | (np.arange(len(node)) > i))
+            other &= (4 * size >= 3 * size[i]) & (3 * size <= 4 * size[i])
             if home[0] != home[-1]:
                 other &= home != home[i]
             j = np.flatnonzero(other)
             equal = s[j] == s[i]
             j, equal = j[near := equal.sum(1) >= _LEAST_EQUAL], equal[near].reshape(-1, _CHUNKS, _PLACES)
-            full = equal.sum(2)
+            full, at = equal.sum(2), np.arange(len(j))
             chunk = (full >= _PLACES - 1).argmax(1)
-            at = np.arange(len(j))
             left_out = np.where(full[at, chunk] == _PLACES, 0, equal[at, chunk].argmin(1))
-            out.append(np.column_stack([np.full(len(j), node[i]), node[j]])[chunk * _PLACES + left_out == slot])
-        out = np.concatenate(out) if out else np.zeros((0, 2), np.int64)
-        return pa.RecordBatch.from_pydict({"a": out[:, 0].copy(), "b": out[:, 1].copy()})
+            j = j[chunk * _PLACES + left_out == slot]
+            if len(j):
+                others = np.concatenate([own[k] for k in j.tolist()])
+                found = own[i][np.minimum(np.searchsorted(own[i], others), len(own[i]) - 1)] == others
+                both = np.add.reduceat(found.astype(np.int64), np.cumsum(size[j]) - size[j])
+                j = j[100 * both >= PERCENT * (size[i] + size[j] - both)]
+                out += [(node[i], node[k]) for k in j[np.unique(back[j], return_index=True)[1]].tolist()]
+        a, b = zip(*out) if out else ((), ())
+        return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     held: list[pa.RecordBatch] = []
     for b in batches:
@@ -140,15 +150,15 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = np.column_stack([b.column(i).to_numpy() for i in (0, 1, 2)])
         ends = np.append(np.flatnonzero((groups[1:] != groups[:-1]).any(1)) + 1, b.num_rows)
         if held and any(held[0].column(i)[0] != b.column(i)[0] for i in (0, 1, 2)):
-            yield pairs(pa.Table.from_batches(held))
+            yield links(pa.Table.from_batches(held))
             held = []
         for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
             held.append(b.slice(start, end - start))
             if end < b.num_rows:
-                yield pairs(pa.Table.from_batches(held))
+                yield links(pa.Table.from_batches(held))
                 held = []
     if held:
-        yield pairs(pa.Table.from_batches(held))
+        yield links(pa.Table.from_batches(held))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -160,7 +170,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").filter(near).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, block: int = _BLOCK) -> DataFrame:
     """Group documents (``doc_id`` integer, ``text``) linked by a Jaccard similarity of 0.75 or more.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` of the
@@ -200,19 +210,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = written(_confirmed(stars, sets), "links")
     groups = components(links)
 
-    # Pairs that share a key and are still apart.
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_keys = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
-    home = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    apart = (placed.join(mixed_keys.select("key", "n"), "key").withColumn("blocks", blocks).withColumn("home", home)
+    # Pairs that share a key and are still apart.  Of two nodes, one was the leader.
+    placed = (members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+              .join(nodes.select("node", "n_shingles"), "node"))
+    open_keys = placed.groupBy("key").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.min("component").alias("x"), F.max("component").alias("y"))
+    open_keys = open_keys.filter("n > 2 and x < y").select("key", F.ceil(F.col("size") / block).cast("int").alias("blocks"))
+    apart = (placed.join(open_keys, "key").withColumn("home", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("away", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .join(nodes.select("node", "signature"), "node")
+             .join(nodes.select("node", "signature"), "node").join(sets, "node")
              .select("key", F.least("home", "away").alias("low"), F.greatest("home", "away").alias("high"),
-                     "home", "slot", "node", "component", "signature"))
+                     "home", "slot", "node", "component", "signature", "shingles"))
     rest = (apart.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "home")
             .mapInArrow(_apart, "a bigint, b bigint"))
-    rest = written(_confirmed(rest.distinct(), sets), "links")
     groups = components(links.union(rest))
 
     classes = nodes.join(groups, "node", "left").select("set_id", "n_shingles", F.coalesce("component", "node").alias("component"))
