@@ -20,6 +20,8 @@ from .corpus import read_corpus, written
 _SPACE = r"\x20\x09-\x0D"
 #: A host fails if more than this share of its documents, after shrinking, break a stricter rule.
 HOST_LIMIT = 0.5
+#: Up to so many failed hosts (a few MB of names) are sent to all executors.
+MOST_BROADCAST = 100_000
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -98,7 +100,9 @@ def failed_hosts(documents: DataFrame, host: str = "source", limit: float = HOST
 
 def judged(documents: DataFrame, hosts: DataFrame, host: str = "source") -> DataFrame:
     """:func:`measured` documents with ``rules.kept``, by their own rules and their host's verdict."""
-    hosts = hosts.select(F.col("host").alias("_failed_host"), F.lit(True).alias("_host_failed"))
+    hosts = written(hosts.select(F.col("host").alias("_failed_host"), F.lit(True).alias("_host_failed")), "failed-hosts")
+    if hosts.count() <= MOST_BROADCAST:  # else whole texts would move, and those of a large host to one task
+        hosts = F.broadcast(hosts)
     strict = F.coalesce("_host_failed", F.lit(False)) & F.col("rules.strict_failed")
     return (documents.join(hosts, F.col(host).eqNullSafe(F.col("_failed_host")), "left")
             .withColumn("rules", F.col("rules").withField("kept", ~F.col("rules.base_failed") & ~strict))
