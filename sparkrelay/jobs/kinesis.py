@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from ..operators.archive import (day_objects, read_objects, readback_daily, to_p
                                  write_objects)
 from ..operators.dedup import exactly_once, retry_marks
 from ..operators.rolling import RollLimits, roll, roll_by_window
-from ..plans.archive import ArchiveSpec, plan_archive, write_archive
+from ..plans.archive import ArchiveSpec, plan_archive, read_archive, write_archive
 from ..plans.transform import ColumnTransformer, JsonAppend, apply_transform
 from ..session import new_work_dir
 from ..sinks.amqp import RabbitMQSink
@@ -169,8 +170,9 @@ def archive_publish(spark: SparkSession, tables: str, instant: datetime = PUBLIS
     if published_path is not None:
         try:
             published = spark.read.parquet(published_path)
-        except Exception:
-            published = None
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable set must not count as an empty one
     due = to_publish(s, instant, published)
     if published_path is not None:
         due = due.select("source_partition", "segment_id", "object_key", "n_messages").cache()
@@ -186,7 +188,7 @@ def archive_readback_daily(spark: SparkSession, tables: str, root: str | None =
     run = plan_archive(m, spec, ["shard_id"], ["seq_key"], "sequence_number", "data",
                        "approximate_arrival_ts", with_labels=True)
     write_archive(run, root, ["shard_id"], "sequence_number", [numeric_key(F.col("sequence_number"))])
-    return readback_daily(read_objects(spark, f"{root}/objects")).select(
+    return readback_daily(read_archive(spark, root)).select(
         "day", "n_objects", "n_lines", "n_bytes")
 
 
@@ -237,8 +239,7 @@ def _stream_archive(spark, tables, stream, spec, root, write=True, arrival_range
     run = plan_archive(m, spec, ["shard_id"], ["seq_key"], "sequence_number", "data",
                        "approximate_arrival_ts", with_labels=write)
     if write:
-        write_archive(run, root, ["shard_id"], "sequence_number", [numeric_key(F.col("sequence_number"))],
-                      replace_days=arrival_range is not None)
+        write_archive(run, root, ["shard_id"], "sequence_number", [numeric_key(F.col("sequence_number"))])
     return run
 
 

@@ -52,9 +52,12 @@ def late_landings(records: DataFrame, late_after_us: int = LATE_AFTER_US) -> Dat
 
 
 def key_cardinality(records: DataFrame) -> DataFrame:
-    d = records.select(*RECORD_KEY, "partition_key", F.to_date("approximate_arrival_ts").alias("day"))
+    # Repeated landings go first: an exact and an approximate count in one
+    # aggregation would carry a sketch for every record.
+    d = records.groupBy(*RECORD_KEY).agg(F.min("partition_key").alias("partition_key"),
+                                         F.to_date(F.min("approximate_arrival_ts")).alias("day"))
     return (d.groupBy("stream_name", "day")
-            .agg(F.count_distinct(*RECORD_KEY).alias("n_records"),
+            .agg(F.count(F.lit(1)).alias("n_records"),
                  F.approx_count_distinct("partition_key", CARDINALITY_RSD).cast("double").alias("approx_keys")))
 
 
