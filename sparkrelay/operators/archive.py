@@ -19,6 +19,7 @@ rewrites the same objects.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -37,10 +38,13 @@ def with_object_keys(segments: DataFrame, folder: str, commit_col: str = "commit
 
 
 def filesystem_for(root: str):
-    """A ``pyarrow.fs`` filesystem and the path inside it (local paths, ``file:``, ``s3://``, ``hdfs://``)."""
+    """A ``pyarrow.fs`` filesystem and the path inside it.
+
+    Takes local paths, ``file:``, ``hdfs://``, ``s3://`` and the ``s3a://`` that Hadoop calls it.
+    """
     import pyarrow.fs as pafs
     if "://" in root:
-        return pafs.FileSystem.from_uri(root)
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", root))
     return pafs.LocalFileSystem(), root[len("file:"):] if root.startswith("file:") else root
 
 

@@ -2,10 +2,11 @@
 
 The rule is sequential, but it forgets its past at *sync points*: after a
 message of at least ``S`` bytes, or a message that arrives at least ``2D``
-after the one before, the state is always "``t0`` = that message's time, no
-open segment", whatever came earlier.  (With ``t0`` at most the previous
-message's time, a ``2D`` gap closes any open segment by time and then the
-message itself by size or idleness.)
+after every earlier one, the state is always "``t0`` = that message's time, no
+open segment", whatever came earlier.  (With ``t0`` at most the latest
+earlier time, a ``2D`` gap closes any open segment by time and then the
+message itself by size or idleness.)  A chunk sees only its own earlier
+messages, and times may step back, so a gap is a guess until pass 2 confirms it.
 
 Pass 1 range-partitions the messages on ``(key, order)``, so a hot key is
 spread over many contiguous, sorted chunks.  Each chunk rolls exactly from
@@ -16,7 +17,8 @@ sync point are the chunk's unresolved prefix.
 Pass 2 streams, per key and in chunk order, only the prefixes and one summary
 row per chunk: it rolls each prefix from the true entry state, then takes
 the chunk's local segments as they are (offsetting their ids) and continues
-from its exit state.  When sync points are frequent pass 2 sees few rows;
+from its exit state.  Where the true state after a gap isn't the one guessed,
+both passes run again with large messages as the only sync points.  When sync points are frequent pass 2 sees few rows;
 without any, it is the plain sequential roll, so the result is exact either
 way.  Both passes stream sorted rows through ``mapInPandas`` with bounded
 memory, and pass 1's output is checkpointed so both passes read the same
@@ -54,9 +56,10 @@ def _frame(rows, names):
 
 
 class _Pass1:
-    def __init__(self, key_cols, flag_cols, limits: RollLimits, names, with_labels):
+    def __init__(self, key_cols, flag_cols, limits: RollLimits, names, with_labels, gaps):
         self.key_cols, self.flag_cols, self.names = list(key_cols), list(flag_cols), names
         self.S, self.D, self.with_labels = limits.max_bytes, limits.max_age_us, with_labels
+        self.gaps = gaps and self.D is not None
 
     def _row(self, **kw):
         return tuple(kw.get(c) for c in self.names)
@@ -68,7 +71,7 @@ class _Pass1:
         S, D = self.S, self.D
         nf = len(self.flag_cols)
         key = None
-        st, synced, pos, prev_ts = None, False, 0, None
+        st, synced, pos, latest = None, False, 0, None
         out = []
 
         def close_run():
@@ -92,14 +95,14 @@ class _Pass1:
                 t, b = int(ts[i]), int(nb[i])
                 if k != key:
                     close_run()
-                    key, st, synced, pos, prev_ts = k, SegmentState(S, D, nf), False, 0, None
+                    key, st, synced, pos, latest = k, SegmentState(S, D, nf), False, 0, None
                 kd = dict(zip(self.key_cols, key))
                 flags = [int(a[i]) for a in fl]
                 if not synced:
                     out.append(self._row(kind="P", **kd, pid=pid, pos=pos, _id=ids[i], _ts_us=t, _bytes=b,
                                          **{f"f_{c}": flags[j] for j, c in enumerate(self.flag_cols)}))
                     is_sync = ((S is not None and b >= S)
-                               or (D is not None and prev_ts is not None and t - prev_ts >= 2 * D))
+                               or (self.gaps and latest is not None and t - latest >= 2 * D))
                     if is_sync:
                         synced = True
                         st.started, st.t0 = True, t
@@ -113,7 +116,7 @@ class _Pass1:
                                              reason=reason, first=first, last=last,
                                              **{f"f_{x}": c[7 + j] for j, x in enumerate(self.flag_cols)}))
                 pos += 1
-                prev_ts = t
+                latest = t if latest is None else max(latest, t)
             if len(out) >= 10_000:
                 yield _frame(out, self.names)
                 out = []
@@ -161,6 +164,8 @@ class _Pass2:
                         out.append(self._row(kind="M", **kd, _id=r["_id"], seg=seg))
                     emit_closed(kd)
                 elif r["has_sync"]:
+                    if st.n or st.t0 != st.last_ts:
+                        out.append(self._row(kind="X", **kd, pid=r["pid"]))
                     out.append(self._row(kind="O", **kd, pid=r["pid"], seg=st.seg))
                     st.seg += int(r["seg"])
                     st.n, st.nbytes, st.t0 = int(r["n"]), int(r["nbytes"]), int(r["t0"])
@@ -176,12 +181,13 @@ class _Pass2:
 
 
 def roll_split(prep: DataFrame, key_cols, order_names, flag_cols, limits: RollLimits, with_labels: bool,
-               num_partitions: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+               num_partitions: int | None = None, gaps: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """Segments (and labels) of ``prep`` rolled over range-partitioned chunks.
 
     ``prep`` holds key columns, order columns, ``_id``, ``_ts_us``, ``_bytes``
     and the flag columns.  Returns the same shapes as the one-task roll:
-    segments with ``segment_id`` ... and labels with ``message_id``.
+    segments with ``segment_id`` ... and labels with ``message_id``.  ``gaps``:
+    try pauses as sync points too, not only large messages.
     """
     spark = prep.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -190,11 +196,13 @@ def roll_split(prep: DataFrame, key_cols, order_names, flag_cols, limits: RollLi
               .select(*key_cols, "_id", "_ts_us", "_bytes", *flag_cols))
     schema = _pass1_schema(ranged, key_cols, flag_cols)
     names = schema.fieldNames()
-    p1 = ranged.mapInPandas(_Pass1(key_cols, flag_cols, limits, names, with_labels), schema).checkpoint(eager=True)
+    p1 = ranged.mapInPandas(_Pass1(key_cols, flag_cols, limits, names, with_labels, gaps), schema).checkpoint(eager=True)
     todo = (p1.filter(F.col("kind").isin("P", "B"))
             .withColumn("_k", F.when(F.col("kind") == "P", 0).otherwise(1))
             .repartition(*key_cols).sortWithinPartitions(*key_cols, "pid", "_k", "pos").drop("_k"))
     p2 = todo.mapInPandas(_Pass2(key_cols, flag_cols, limits, names, with_labels), schema).checkpoint(eager=True)
+    if gaps and not p2.filter(F.col("kind") == "X").isEmpty():
+        return roll_split(prep, key_cols, order_names, flag_cols, limits, with_labels, num_partitions, gaps=False)
     offsets = p2.filter(F.col("kind") == "O").select(*key_cols, "pid", F.col("seg").alias("_off"))
     local_s = (p1.filter(F.col("kind") == "S").join(offsets, [*key_cols, "pid"])
                .withColumn("seg", F.col("seg") + F.col("_off")))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import importlib
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, DataSourceWriter, WriterCommitMessage
@@ -74,7 +75,7 @@ def _store(options: dict, name: str, messages) -> dict:
     if path:
         import pyarrow.fs as pafs
         if "://" in path:
-            fs, base = pafs.FileSystem.from_uri(path)
+            fs, base = pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
         else:
             fs, base = pafs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
         fs.create_dir(base, recursive=True)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import importlib
 import json
+import re
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -37,7 +38,7 @@ def _fs(path: str):
     """A ``pyarrow.fs`` filesystem and path; kept here because this module runs by value."""
     import pyarrow.fs as pafs
     if "://" in path:
-        return pafs.FileSystem.from_uri(path)
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
     return pafs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
 
 

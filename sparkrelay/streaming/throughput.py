@@ -1,11 +1,9 @@
 """Per-shard, per-minute message and byte counts from a stream of landed records.
 
-Repeated landings are whole-row copies with the same landing time, so they
-are dropped with ``dropDuplicatesWithinWatermark`` on the landing clock.
-Each micro-batch adds its partial counts per (stream, shard, minute of
-arrival) under its own ``batch=<id>`` folder (overwritten on replay), so a
-record that arrives hours late still adds to its window, and the table of
-totals is the sum over batches.
+Each micro-batch writes one short row for each record (its key, minute and
+size) under its own ``batch=<id>`` folder, overwritten on replay.  The totals
+count each key once.  So a record counts however late it lands, and a repeated
+landing doesn't, in whichever batch it comes.
 """
 
 from __future__ import annotations
@@ -23,22 +21,20 @@ def first_landings_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFr
     return stream.withWatermark("landed_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
-class MinuteCounts:
-    """``foreachBatch`` sink writing each batch's partial counts."""
+class RecordMinutes:
+    """``foreachBatch`` sink writing key, minute and size of each batch's records."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         w = F.window("approximate_arrival_ts", "1 minute")
-        (batch.groupBy("stream_name", "shard_id", w.alias("w"))
-         .agg(F.count(F.lit(1)).alias("n_messages"), F.sum(F.octet_length("data")).cast("long").alias("n_bytes"))
-         .select("stream_name", "shard_id", F.col("w.start").alias("window_start"), "n_messages", "n_bytes")
+        (batch.select(*RECORD_KEY, w["start"].alias("window_start"), F.octet_length("data").alias("n_bytes"))
          .write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}"))
 
 
 def run_minute_counts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
-    q = (first_landings_stream(stream).writeStream.foreachBatch(MinuteCounts(root))
+    q = (stream.writeStream.foreachBatch(RecordMinutes(root))
          .option("checkpointLocation", checkpoint))
     q = (q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")).start()
     if available_now:
@@ -47,5 +43,5 @@ def run_minute_counts(stream: DataFrame, root: str, checkpoint: str, available_n
 
 
 def minute_totals(spark: SparkSession, root: str) -> DataFrame:
-    return (spark.read.parquet(root).groupBy("stream_name", "shard_id", "window_start")
-            .agg(F.sum("n_messages").cast("long").alias("n_messages"), F.sum("n_bytes").cast("long").alias("n_bytes")))
+    return (spark.read.parquet(root).dropDuplicates(RECORD_KEY).groupBy("stream_name", "shard_id", "window_start")
+            .agg(F.count(F.lit(1)).alias("n_messages"), F.sum("n_bytes").cast("long").alias("n_bytes")))

@@ -126,3 +126,17 @@ def test_split_roll_without_sync_points(spark):
     # Evenly spaced equal messages: no chunk ever forgets its past; pass 2 does all the work.
     df = frame(spark, [("hot", i, datetime(2024, 1, 1) + timedelta(seconds=i), 100) for i in range(500)])
     _compare_split(spark, df, RollLimits(1000, timedelta(minutes=3)))
+
+
+@pytest.mark.parametrize("sizes", [(10, 400), (100, 100)])
+def test_split_roll_where_times_step_back(spark, sizes):
+    import random
+    rng = random.Random(5)
+    start = datetime(2024, 1, 1)
+    rows = [("p", i, start + timedelta(minutes=i - (12 if i % 2 else 0)), rng.randint(*sizes)) for i in range(400)]
+    limits = RollLimits(1000, timedelta(minutes=5))
+    _compare_split(spark, frame(spark, rows), limits)
+    split = roll(frame(spark, rows), ["k"], ["seq"], "seq", "ts", "b", limits, max_partition_rows=10).segments
+    got = [(r.segment_id, r.n_messages, r.n_bytes, r.reason) for r in split.orderBy("segment_id").collect()]
+    want = rule([(int((t - start).total_seconds()) * 10**6, b) for _, _, t, b in rows], 1000, 300 * 10**6)
+    assert got == [(s, n, b, why) for s, n, b, _, why in want]
