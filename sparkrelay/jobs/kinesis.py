@@ -21,13 +21,13 @@ from ..functions.timefmt import object_key
 from ..operators import reports, shards
 from ..operators.archive import (day_objects, read_objects, readback_daily, to_publish, with_object_keys,
                                  write_objects)
-from ..operators.dedup import exactly_once, retry_marks
+from ..operators.dedup import exactly_once, merge_landings, retry_marks
 from ..operators.rolling import RollLimits, roll, roll_by_window
 from ..plans.archive import ArchiveSpec, plan_archive, read_archive, write_archive
 from ..plans.transform import ColumnTransformer, JsonAppend, apply_transform
 from ..session import new_work_dir
 from ..sinks.amqp import RabbitMQSink
-from ..sinks.base import Sink, deliver
+from ..sinks.base import Sink, run_delivery
 from ..sinks.lines import read_lines, write_lines
 from ..sinks.recording import Recorder
 from ..sources.kinesis import distinct_records, kinesis_envelopes, stream_records, with_sequence_key
@@ -73,10 +73,12 @@ def kinesis_source(spark: SparkSession, tables: str) -> DataFrame:
     return kinesis_envelopes(records(spark, tables), TELEMETRY)
 
 
-def json_invalid_policy(spark: SparkSession, tables: str, mode: str = "quarantine") -> DataFrame:
+def json_invalid_policy(spark: SparkSession, tables: str, mode: str = "quarantine",
+                        quarantine: str | None = None) -> DataFrame:
     """Per record: ``ok`` with the parsed object, or ``quarantined`` (value NULL).
 
-    ``null_literal`` writes the text ``null`` for invalid records; ``fail``
+    Quarantined records are written to the new folder ``quarantine`` with their
+    original bytes and the reason.  ``null_literal`` writes the text ``null`` for invalid records; ``fail``
     stops the job at the first one.
     """
     m = messages(spark, tables)
@@ -87,7 +89,11 @@ def json_invalid_policy(spark: SparkSession, tables: str, mode: str = "quarantin
         value = F.when(ok, value).otherwise(F.lit("null"))
     elif mode == "fail":
         value = F.when(ok, value).otherwise(F.raise_error(F.lit("invalid JSON object message")))
-    elif mode != "quarantine":
+    elif mode == "quarantine":
+        rejected = apply_transform(m, "data", JsonAppend({}), mode).quarantined
+        (rejected.select("shard_id", "sequence_number", "data", "reason")
+         .write.parquet(quarantine or new_work_dir(spark, "invalid-json")))
+    else:
         raise ValueError(f"unknown mode {mode!r}")
     return m.select("shard_id", "sequence_number",
                     F.when(ok, F.lit("ok")).otherwise(F.lit("quarantined")).alias("outcome"),
@@ -124,7 +130,7 @@ def ordered_flow_per_partition(spark: SparkSession, tables: str, out: str | None
     env = kinesis_envelopes(records(spark, tables), TELEMETRY)
     ordered = env.repartition("source_partition").sortWithinPartitions("source_partition", "seq")
     sink = Sink("table", {"value": F.col("value")}, Recorder(out, position_by="source_partition"))
-    deliver(ordered, sink, ["source_partition", "seq"], "fail").write.mode("overwrite").parquet(out + "-outcomes")
+    run_delivery(ordered, sink, ["source_partition", "seq"], out + "-outcomes", "fail")
     got = spark.read.parquet(out)
     return got.select("source_partition", "seq", "received_pos", "value")
 
@@ -163,20 +169,24 @@ def archive_object_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_publish(spark: SparkSession, tables: str, instant: datetime = PUBLISH_AT,
                     published_path: str | None = None) -> DataFrame:
-    """Segments published at ``instant``; the published set is kept so reruns add nothing."""
+    """Segments published at ``instant``.
+
+    They are added to the published set in ``published_path`` (a fresh folder by
+    default); a later call on the same set publishes only what is new.
+    """
+    published_path = published_path or new_work_dir(spark, "published")
     s = with_object_keys(_report_segments(spark, tables), TELEMETRY_FOLDER)
     s = s.withColumnRenamed("shard_id", "source_partition")
     published = None
-    if published_path is not None:
-        try:
-            published = spark.read.parquet(published_path)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise  # an unreadable set must not count as an empty one
+    try:
+        published = spark.read.parquet(published_path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise  # an unreadable set must not count as an empty one
     due = to_publish(s, instant, published)
-    if published_path is not None:
-        due = due.select("source_partition", "segment_id", "object_key", "n_messages").cache()
-        due.write.mode("append").parquet(published_path)
+    # A cached plan would be worked out again once the published set has grown, and come out empty.
+    due = due.select("source_partition", "segment_id", "object_key", "n_messages").checkpoint()
+    due.write.mode("append").parquet(published_path)
     return due.select(F.col("source_partition").alias("shard_id"), "segment_id", "object_key", "n_messages")
 
 
@@ -291,7 +301,7 @@ def rabbitmq_sink(spark: SparkSession, tables: str, out: str | None = None) -> D
     out = out or new_work_dir(spark, "amqp-received")
     m = messages(spark, tables, AUDIT)
     sink = RabbitMQSink("audit", "audit.write", F.col("data"), Recorder(out))
-    deliver(m, sink, ["shard_id", "sequence_number"], "fail").write.mode("overwrite").parquet(out + "-outcomes")
+    run_delivery(m, sink, ["shard_id", "sequence_number"], out + "-outcomes", "fail")
     return spark.read.parquet(out).select("shard_id", "sequence_number", "exchange", "routing_key", "content_type",
                                           "mandatory", "immediate", "body")
 
@@ -315,13 +325,25 @@ def kinesis_consume_to_lines(spark: SparkSession, tables: str, out: str | None =
 
 # ---- landing table checks and reports ----------------------------------------
 
-def landing_validation(spark: SparkSession, tables: str) -> DataFrame:
-    report, _ = shards.landing_validation(records(spark, tables), shard_map(spark, tables))
+def landing_validation(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
+    """Counts of each landed shard; its invalid records go to the new folder ``quarantine``."""
+    report, invalid = shards.landing_validation(records(spark, tables), shard_map(spark, tables))
+    invalid.write.parquet(quarantine or new_work_dir(spark, "invalid-landings"))
     return report
 
 
-def landing_exactly_once(spark: SparkSession, tables: str) -> DataFrame:
-    return exactly_once(records(spark, tables))
+def landing_exactly_once(spark: SparkSession, tables: str, out: str | None = None,
+                         earlier: str | None = None) -> DataFrame:
+    """One row per record, written to the new folder ``out``.
+
+    ``earlier`` is the folder of a run over landings that came before these;
+    its records are merged in, and their landings are added up.
+    """
+    out = out or new_work_dir(spark, "landed-once")
+    landed = records(spark, tables)
+    once = merge_landings(spark.read.parquet(earlier), landed) if earlier else exactly_once(landed)
+    once.write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def kinesis_shard_lineage_order(spark: SparkSession, tables: str) -> DataFrame:

@@ -116,6 +116,7 @@ class PythonTransformer(Transformer):
 class Transformed:
     delivered: DataFrame
     quarantined: DataFrame
+    errors: DataFrame
 
 
 def apply_transform(df: DataFrame, payload: str, transformer: Transformer | None,
@@ -124,13 +125,15 @@ def apply_transform(df: DataFrame, payload: str, transformer: Transformer | None
 
     ``delivered`` carries every input column plus ``failed`` and ``out_col``;
     in ``quarantine`` mode ``quarantined`` holds the failed rows with their
-    original payload and ``reason`` (in other modes it is empty).
+    original payload and ``reason`` (in other modes it is empty).  ``errors``
+    holds them in every mode, for a log of what failed.
     """
     if mode not in TRANSFORM_MODES:
         raise ValueError(f"transform_errors must be one of {TRANSFORM_MODES}, got {mode!r}")
     if transformer is None:
         out = df.withColumn("failed", F.lit(False)).withColumn(out_col, F.col(payload))
-        return Transformed(out, out.limit(0).withColumn("reason", F.lit(None).cast("string")))
+        none = out.limit(0).withColumn("reason", F.lit(None).cast("string"))
+        return Transformed(out, none, none)
     t = transformer.transform(df, payload)
     # Counting outcomes here also keeps the split below from being pushed
     # under the transform, which would evaluate it a second time in the filter.
@@ -151,4 +154,4 @@ def apply_transform(df: DataFrame, payload: str, transformer: Transformer | None
         delivered = t.withColumn(out_col, F.when(
             F.col("failed"), F.raise_error(F.concat(F.lit("transform failed: "), F.col("reason"))))
             .otherwise(F.col("_value")))
-    return Transformed(delivered.drop("_value", "reason"), quarantined)
+    return Transformed(delivered.drop("_value", "reason"), quarantined, failed_rows)
