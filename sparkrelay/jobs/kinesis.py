@@ -19,15 +19,17 @@ from ..functions.keys import numeric_key
 from ..functions.text import decode_utf8, split_lines
 from ..functions.timefmt import object_key
 from ..operators import reports, shards
-from ..operators.archive import (day_objects, read_objects, readback_daily, to_publish, with_object_keys,
+from ..operators.archive import (day_objects, numbered_lines, read_objects, readback_daily, to_publish, with_object_keys,
                                  write_objects)
 from ..operators.dedup import exactly_once, merge_landings, retry_marks
 from ..operators.rolling import RollLimits, roll, roll_by_window
+from ..plans.compaction import compact_days
 from ..plans.archive import ArchiveSpec, plan_archive, read_archive, write_archive
 from ..plans.transform import ColumnTransformer, JsonAppend, apply_transform
 from ..session import new_work_dir
 from ..sinks.amqp import RabbitMQSink
 from ..sinks.base import Sink, run_delivery
+from ..sinks.kinesis import KinesisSink
 from ..sinks.lines import read_lines, write_lines
 from ..sinks.recording import Recorder
 from ..sources.kinesis import distinct_records, kinesis_envelopes, stream_records, with_sequence_key
@@ -162,6 +164,16 @@ def roll_by_size_or_time(spark: SparkSession, tables: str) -> DataFrame:
                     F.col("first_id").alias("first_sequence"), F.col("last_id").alias("last_sequence"))
 
 
+def archive_hot_shard_rolling(spark: SparkSession, tables: str, stream: str = "store-clicks") -> DataFrame:
+    """Segments of a stream whose busiest shard never pauses, at 8 KB or 5 minutes."""
+    bursts = with_sequence_key(stream_records(read_table(spark, tables, "burst_records"), stream))
+    bursts = bursts.withColumn("bytes", F.octet_length("data").cast("long") + 1)
+    s = roll(bursts, ["shard_id"], ["seq_key"], "sequence_number", "approximate_arrival_ts", "bytes",
+             RollLimits(8192, timedelta(minutes=5))).segments
+    return s.select("shard_id", "segment_id", "n_messages", "n_bytes", "commit_ts", "reason",
+                    F.col("first_id").alias("first_sequence"), F.col("last_id").alias("last_sequence"))
+
+
 def archive_object_keys(spark: SparkSession, tables: str) -> DataFrame:
     s = with_object_keys(_report_segments(spark, tables), TELEMETRY_FOLDER + "/")
     return s.select("shard_id", "segment_id", "day", "object_key")
@@ -261,6 +273,39 @@ def kinesis_archive(spark: SparkSession, tables: str, root: str | None = None) -
     return run.manifest.select("shard_id", "segment_id", "n_messages", "n_bytes", "commit_ts", "reason", "object_key")
 
 
+def archive_replay_to_kinesis(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Put every line of the telemetry archive on its stream again, to refill a lost stream.
+
+    Lines are read from the archive's objects and put in order per shard,
+    keyed by their device; the run's totals are logged.  One row per put.
+    """
+    from .lines import device_key
+    root = root or new_work_dir(spark, "telemetry-replay")
+    kinesis_archive(spark, tables, f"{root}/archive")
+    manifest = spark.read.parquet(f"{root}/archive/manifest").select("shard_id", "segment_id", "object")
+    lines = numbered_lines(spark, f"{root}/archive/objects", manifest).repartition("shard_id")
+    place = ["shard_id", "segment_id", "line_no"]
+    sink = KinesisSink(TELEMETRY, device_key(F.col("line")), F.col("line"), Recorder(f"{root}/puts"))
+    run_delivery(lines.sortWithinPartitions(*place), sink, place, f"{root}/outcomes", "fail")
+    return spark.read.parquet(f"{root}/puts").select(*place, "stream_name", "partition_key",
+                                                     F.col("data").cast("string").alias("data"))
+
+
+def archive_compact_days(spark: SparkSession, tables: str, root: str | None = None,
+                         min_bytes: int = 8192) -> DataFrame:
+    """Archive raw telemetry payloads, then merge each day folder's small objects.
+
+    A merged object takes whole objects of a shard and day, in order, until it
+    holds ``min_bytes``.  The compacted archive is its own manifest with new
+    objects; the originals stay in storage, unlisted by it.
+    """
+    root = root or new_work_dir(spark, "archive-compaction")
+    spec = ArchiveSpec(TELEMETRY_FOLDER, REPORT_LIMITS, transformer=RAW_PAYLOAD)
+    _stream_archive(spark, tables, TELEMETRY, spec, f"{root}/archive")
+    manifest = spark.read.parquet(f"{root}/archive/manifest")
+    return compact_days(spark, f"{root}/archive/objects", manifest, f"{root}/compacted", min_bytes)
+
+
 def audit_archive(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Audit archive: append the retention object, roll at 16 MB or 60 minutes under ``audit``."""
     root = root or new_work_dir(spark, "audit-archive")

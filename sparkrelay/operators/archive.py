@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..functions.text import split_lines
 from ..functions.timefmt import object_key, utc_day
 
 
@@ -37,6 +38,13 @@ def with_object_keys(segments: DataFrame, folder: str, commit_col: str = "commit
             .withColumn("day", utc_day(F.col(commit_col))))
 
 
+def object_file(object_key: str, key_cols: Sequence[str], segment_col: str) -> Column:
+    """The unique relative path of a segment's object: its key, partition and segment number."""
+    part = F.concat_ws("-", *[F.col(c).cast("string") for c in key_cols])
+    return F.concat(F.col(object_key), F.lit("."), F.regexp_replace(part, "[^A-Za-z0-9_.=-]", "_"), F.lit("."),
+                    F.col(segment_col).cast("string"))
+
+
 def filesystem_for(root: str):
     """A ``pyarrow.fs`` filesystem and the path inside it.
 
@@ -136,6 +144,21 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
                      F.col("_metadata.file_size").alias("object_size"))
 
 
+def numbered_lines(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """Lines of the objects that ``manifest`` lists (``object``: path under ``root``), numbered from 1.
+
+    Each object is read whole; its size is bounded by the rolling limit and one message.
+    Keeps the manifest's columns and adds ``line_no`` and ``line`` (binary).
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select(F.regexp_extract(F.url_decode("path"), r"([^/]+/[^/]+)$", 1).alias("_file"), "content"))
+    listed = manifest.withColumn("_file", F.regexp_extract("object", r"([^/]+/[^/]+)$", 1))
+    return (listed.join(files, "_file")
+            .select(*manifest.columns, F.posexplode(split_lines(F.col("content"), keep_trailing_empty=False))
+                    .alias("line_no", "line"))
+            .withColumn("line_no", (F.col("line_no") + 1).cast("long")))
+
+
 def readback_daily(archive: DataFrame) -> DataFrame:
     """Objects, lines and bytes (newlines included) per day folder."""
     per_object = (archive.groupBy("day", "object_path")

@@ -103,6 +103,12 @@ class SegmentState:
             self.t0 = t
         return seg
 
+    def expire(self, now: int) -> None:
+        """Close the open segment once the clock has reached its age limit, as the next message would."""
+        if self.n > 0 and self.D is not None and now >= self.t0 + self.D:
+            self._close(self.t0 + self.D, TIME)
+            self.t0 = self.t0 + self.D
+
     def flush(self) -> None:
         """End of a bounded input: close what is left at its last time."""
         if self.n > 0:

@@ -13,14 +13,6 @@ from pyspark.sql import functions as F
 
 from ..sources.kinesis import RECORD_KEY
 
-# How long a repeated landing may trail the first one on the landing clock.
-DEDUP_DELAY = "1 hour"
-
-
-def first_landings_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    return stream.withWatermark("landed_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-
-
 class RecordMinutes:
     """``foreachBatch`` sink writing key, minute and size of each batch's records."""
 
