@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from .bpe import BYTE_LEVEL, Vocabulary, broadcast_vocabulary, default_vocabulary, text_runs, vocabulary
-from .corpus import read_corpus
+from .corpus import read_corpus, written
 from .textbytes import text_column
 
 
@@ -125,10 +125,10 @@ def pack_texts(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), separ
 
     Each text becomes its tokens and one ``separator``; a null or empty text
     is the separator alone.  All tokens bear loss.  Returns one row per piece:
-    ``doc_id``, ``start`` (tokens of the text before it), ``length``,
-    ``ids_crc32`` (of little-endian unsigned 32-bit ids), ``doc_tokens``,
-    ``sequence_id`` and ``offset`` within the sequence.  Repeated rows are
-    packed each; other columns are ignored.
+    ``doc_id``, ``start`` (tokens of the text before it), ``length``, ``ids``
+    (the tokens, array of int), ``ids_crc32`` (of them as little-endian unsigned
+    32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` within the
+    sequence.  Repeated rows are packed each; other columns are ignored.
     """
     shared = broadcast_vocabulary(docs.sparkSession, tokenizer)
     end, full = int(separator).to_bytes(4, "little"), min(limits.tokens, limits.loss_tokens)
@@ -143,16 +143,19 @@ def pack_texts(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), separ
             offset = 0
             for (doc, ids, before), start, length in pieces:
                 part = ids[4 * (start - before):4 * (start - before + length)]
-                rows.append((doc[0], start, length, zlib.crc32(part), doc[1], sequence, offset))
+                rows.append((doc[0], start, length, part, zlib.crc32(part), doc[1], sequence, offset))
                 offset += length
             sequence += 1
 
         def out() -> pa.RecordBatch:
-            columns = list(zip(*rows)) or [()] * 7
+            doc_ids, starts, lengths, parts, *others = list(zip(*rows)) or [()] * 8
             rows.clear()
+            ends = np.cumsum([0, *lengths]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
             return pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], kind), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                [pa.array(doc_ids, kind), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), ids,
+                 *(pa.array(c, pa.int64()) for c in others)],
+                ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
         kind = None
         for b in batches:
@@ -174,7 +177,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), separ
                 closed(pieces)
             yield out()
 
-    schema = (f"doc_id {dict(docs.dtypes)['doc_id']}, start bigint, length bigint, ids_crc32 bigint, "
+    schema = (f"doc_id {dict(docs.dtypes)['doc_id']}, start bigint, length bigint, ids array<int>, ids_crc32 bigint, "
               "doc_tokens bigint, sequence_id bigint, offset bigint")
     return docs.select("doc_id", "text").mapInArrow(pack, schema)
 
@@ -219,7 +222,10 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All documents as pieces of training sequences of at most 1024 tokens.
 
+    The pieces are written with their tokens to the shared work folder; the
+    rows returned describe what was written and leave the tokens there.
     ``tokenizer`` is a vocabulary file; by default ``byte_bpe_50k.json`` in the
     folder that TOKENIZER_DIR names.
     """
-    return pack_texts(read_corpus(spark, folder, "documents"), tokenizer or default_vocabulary("byte_bpe_50k.json"))
+    docs = read_corpus(spark, folder, "documents")
+    return written(pack_texts(docs, tokenizer or default_vocabulary("byte_bpe_50k.json")), "packed").drop("ids")

@@ -49,6 +49,7 @@ def test_packed_pieces_hold_every_token_once(odd_docs, no_docs, odd_texts):
         ids, at = library.encode(odd_texts[doc_id], add_special_tokens=False).ids + [0], 0
         for p in sorted(pieces, key=lambda p: p.start):
             assert p.start == at and p.doc_tokens == len(ids)
+            assert p.ids == ids[at:at + p.length]
             assert p.ids_crc32 == zlib.crc32(np.array(ids[at:at + p.length], "<u4").tobytes())
             at += p.length
         assert at == len(ids)
