@@ -22,13 +22,13 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, folders: tuple[str, ...] = ()) -> DataFrame:
     """``df`` written to a fresh folder of the shared work folder and read back.
 
     Cuts the plan: later steps read files that outlive any executor instead of
-    repeating the work.
+    repeating the work.  Each value of the columns ``folders`` has a folder.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(folders) or None)
     return spark.read.schema(df.schema).parquet(path)

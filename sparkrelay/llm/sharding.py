@@ -3,8 +3,9 @@
 Documents are ordered by a hash of their text.  The places where the order is
 cut are found by counting: each round counts the exact bytes between evenly
 spaced probes around every cut and narrows the range to the part that holds
-it, until the bytes before a probe meet the target.  Rows then move once.
-Only counts reach the Spark driver, a fixed number for each cut.
+it, until the bytes before a probe meet the target.  Whole rows then move once,
+into the files of their shard.  Only counts reach the Spark driver, a fixed
+number for each cut.
 
 Equal texts lie together.  They are divided, by document id, only where one
 text has so many copies that shards would become unequal otherwise.
@@ -21,8 +22,8 @@ from .corpus import read_corpus, written
 
 _END = 1 << 63
 _PROBES = 64
-#: Rows numbered together; a shard has as many such runs as it needs.
-_RUN = 20_000
+#: Rows, and bytes of text, that are sorted and written together; a shard has as many such runs as it needs.
+_RUN, _RUN_BYTES = 20_000, 64 << 20
 
 
 @dataclass(frozen=True)
@@ -117,24 +118,33 @@ def _positive(*columns: str | Column) -> Column:
 
 
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
-    """Shard of every document (``doc_id``, ``text``) by equal bytes, and its slot there.
+    """Write ``docs`` (``doc_id``, ``text`` and others) into shards of equal bytes.
 
-    Returns ``doc_id``, ``size`` (UTF-8 bytes and one for the separator),
-    ``text_crc32``, ``shard`` and ``slot`` (from 0, without gaps).  A null text
-    is empty.  Repeated rows each have a slot; an empty table has no rows.
+    Returns the rows written, with all their columns and ``size`` (UTF-8 bytes
+    of the text and one for the separator), ``text_crc32``, ``shard``, ``run``
+    and ``slot`` (place in the shard, from 0, without gaps); columns of ``docs``
+    with these names are replaced.  Each run of a shard is a folder whose rows
+    lie in the order of their slots, after those of the runs before it.  A null
+    text is empty.  Repeated rows each have a slot; an empty table has no rows.
+
+    ``docs`` is read twice and must give the same rows each time.
     """
+    own = ["size", "text_crc32", "shard", "run", "slot"]
+    docs = docs.drop(*own)
     text = F.coalesce("text", F.lit(""))
-    rows = written(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                               F.crc32(text.cast("binary")).alias("text_crc32"), _positive(text).alias("place"),
-                               _positive("doc_id").alias("tie")), "shard-keys")
-    placed = rows.withColumn("shard", shard_of(cuts(rows, shards)))
-    runs = max(1, rows.count() // (shards * _RUN) + 1)
-    placed = placed.withColumn("run", F.pmod(F.col("tie"), F.lit(runs)))
-    before = placed.groupBy("shard", "run").count().withColumn("before", F.expr(
-        "sum(count) over (partition by shard order by run) - count")).drop("count")
-    numbered = placed.withColumn("slot", F.expr("row_number() over (partition by shard, run order by tie, doc_id, place) - 1"))
-    return numbered.join(before, ["shard", "run"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("slot") + F.col("before")).alias("slot"))
+    keys = [(F.octet_length(text) + 1).cast("long").alias("size"), _positive(text).alias("place"), _positive("doc_id").alias("tie")]
+    rows = written(docs.select(*keys), "shard-keys")
+    shard = shard_of(cuts(rows, shards)).alias("shard")
+    total = rows.agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
+    run = F.pmod("tie", F.lit(max(total.rows // (shards * _RUN), total.bytes // (shards * _RUN_BYTES)) + 1)).alias("run")
+    # One row for each run: small whatever the corpus.
+    before = F.broadcast(rows.select(shard, run).groupBy("shard", "run").count().select(
+        "shard", "run", F.expr("sum(count) over (partition by shard order by run) - count").alias("before")))
+    moved = docs.select(F.struct(*docs.columns).alias("doc"), F.crc32(text.cast("binary")).alias("text_crc32"), *keys)
+    placed = moved.select("*", shard, run).withColumn(
+        "slot", F.expr("row_number() over (partition by shard, run order by tie, doc.doc_id, place) - 1"))
+    numbered = placed.join(before, ["shard", "run"]).withColumn("slot", F.col("slot") + F.col("before"))
+    return written(numbered.select("doc.*", *own), "shards", ("shard", "run"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,23 @@ def test_shards_are_equal_and_numbered_without_gaps(spark, odd_docs, no_docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_hold_whole_rows_in_slot_order(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_RUN", 100)
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat(concat('word ', id), 1 + id % 9) as text", "id % 5 as run", "-id as other")
+    out = sharding.shard_documents(docs, 4)
+    assert sorted(out.select("doc_id", "text", "other").collect()) == sorted(docs.select("doc_id", "text", "other").collect())
+    files = {}
+    for r in out.select("shard", "run", "slot", F.input_file_name().alias("file"), F.col("_metadata.row_index").alias("at")).collect():
+        files.setdefault((r.shard, r.run), []).append((r.file, r["at"], r.slot))
+    assert len(files) > 4
+    for shard in range(4):
+        slots = []
+        for key in sorted(k for k in files if k[0] == shard):
+            assert len({f for f, *_ in files[key]}) == 1 and f"shard={shard}/" in files[key][0][0]
+            slots += [slot for *_, slot in sorted(files[key])]
+        assert slots == list(range(len(slots)))
+
+
 def test_licenses_by_phrase_and_notice(spark, odd_docs, no_docs, odd_texts):
     assert licenses.scan_licenses(no_docs).count() == 0
     assert licenses.scan_licenses(odd_docs).count() == len(odd_texts) + 1
