@@ -95,13 +95,14 @@ def fit(x: np.ndarray, y: np.ndarray, importance: np.ndarray, s: Fitting) -> tup
 def learn(docs: DataFrame, labels: DataFrame, terms: Terms, settings: Fitting = Fitting()) -> FactorizationMachine:
     """Fit a machine on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``).
 
-    Labels other than 0 and 1 are ignored.  At most ``rows_per_label`` rows of
+    Labels other than 0 and 1, and those of documents not in ``docs``, are ignored.  At most ``rows_per_label`` rows of
     each label are used, chosen by a hash of ``doc_id``; each counts for as
     many rows as it stands for, so scores keep the true share of label 1.
     Without any labelled row, or with one label only, every text gets the share
     of label 1 seen (one half without rows).
     """
     labels = labels.filter("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label")).distinct()
+    labels = written(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     if len(counts) < 2:
         share = 0.5 if not counts else 0.999 if 1 in counts else 0.001

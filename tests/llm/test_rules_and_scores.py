@@ -4,6 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from sparkrelay.llm import licenses, quality_classifier, quality_rules, sharding, toxicity
+from sparkrelay.llm.factorization import Fitting
 
 
 
@@ -112,6 +113,16 @@ def test_quality_on_held_out_documents(spark, sf01):
     assert held.filter("predicted = quality").count() > 0.95 * held.count()
 
 
+def test_labels_of_other_documents_do_not_use_up_the_sample(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "if(id % 2 = 0, 'good words', 'poor stuff') as text")
+    own = docs.selectExpr("doc_id", "int(doc_id % 2 = 0) as label")
+    others = spark.range(1000, 21000).selectExpr("id as doc_id", "int(id % 2) as label")
+    few = Fitting(rows_per_label=50)
+    assert {r.score for r in quality_classifier.score_quality(docs, others, few).collect()} == {0.5}
+    scored = quality_classifier.score_quality(docs, own.union(others), few).collect()
+    assert all((r.score > 0.9) if r.doc_id % 2 == 0 else (r.score < 0.1) for r in scored)
+
+
 def test_scores_of_odd_tables(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "doc_id long, label int")
     for score in (toxicity.score_toxicity, quality_classifier.score_quality):
