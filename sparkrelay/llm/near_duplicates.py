@@ -67,7 +67,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = [s for s in sets if len(s)]
             found = iter(_signatures(full) if full else [])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": b.column(0).slice(a, z - a), "n_shingles": pa.array(map(len, sets), pa.int64()),
+                "row": b.column(0).slice(a, z - a), "doc_id": b.column(1).slice(a, z - a), "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
                 "signature": pa.array([next(found).tobytes() if len(s) else None for s in sets], pa.binary())})
 
@@ -170,38 +170,54 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").filter(near).select("a", "b")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as ``doc``, each with a key ``row`` of its own: ids may be null or repeat."""
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+
+
 def near_duplicates(docs: DataFrame, block: int = _BLOCK) -> DataFrame:
     """Group documents (``doc_id`` integer, ``text``) linked by a Jaccard similarity of 0.75 or more.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` of the
-    group) and ``kept`` (whether the document is that one).  A null text, or one
+    group) and ``kept`` (true for one row of the group, which has that id).  A null text, or one
     without words, is a group of its own; a text of fewer than five words has them all
-    as one shingle.  Repeated rows each give a row of one group; other columns are ignored.
+    as one shingle.  Repeated rows each give a row of one group; a null id comes after all
+    others; other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = written(docs.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, set_id bigint, signature binary"), "signatures")
+    return _grouped(_numbered(docs.select("doc_id", "text")), block).drop("row")
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all columns, that :func:`near_duplicates` keeps: one of each group."""
+    rows = _numbered(docs)
+    return rows.join(_grouped(rows).filter("kept").select("row"), "row", "left_semi").select("doc.*")
+
+
+def _grouped(rows: DataFrame, block: int = _BLOCK) -> DataFrame:
+    """:func:`near_duplicates` of numbered rows, with their keys."""
+    docs = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), F.col("doc.text").alias("text"))
+    described = written(docs.mapInArrow(
+        _describe, "row bigint, doc_id bigint, n_shingles bigint, set_id bigint, signature binary"), "signatures")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("least")
     classes = described.filter("n_shingles > 0").groupBy("set_id", "n_shingles").agg(
-        F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
+        F.min("row").alias("node"), F.first("signature").alias("signature"), least)
     nodes = written(classes, "nodes")
     keys = nodes.select("node", "signature").mapInArrow(_keys, "key bigint, node bigint, slot tinyint")
     members = written(keys.repartition("key").sortWithinPartitions("key").mapInArrow(
         _shared, "key bigint, node bigint, slot tinyint"), "members")
 
     # Shingle sets of nodes that share a key with another.
-    wanted = members.select("node").distinct().join(nodes.select("node", "set_id"), "node")
-    wanted = wanted.select(F.col("node").alias("doc_id"), "set_id")
+    wanted = members.select(F.col("node").alias("row")).distinct()
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for a, z, data, offsets in text_blocks(text_column(b)):
                 sets = _sets(data, offsets)
-                asked = text_column(b, "set_id").slice(a, z - a).to_pylist()
-                own = [i for i, s in enumerate(sets) if _set_id(s) == asked[i]]  # an id may have several texts
                 yield pa.RecordBatch.from_pydict({
-                    "node": text_column(b, "doc_id").slice(a, z - a).take(pa.array(own, pa.int64())),
-                    "shingles": pa.array([sets[i].view(np.int64) for i in own], pa.list_(pa.int64()))})
+                    "node": text_column(b, "row").slice(a, z - a),
+                    "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
-    sets = written(docs.join(wanted, "doc_id").mapInArrow(collect, "node bigint, shingles array<bigint>"), "shingles")
+    sets = written(docs.select("row", "text").join(wanted, "row").mapInArrow(collect, "node bigint, shingles array<bigint>"), "shingles")
 
     # Each node against the leader of each of its keys.
     crowd = members.join(members.groupBy("key").agg(F.count("*").alias("crowd")), "key").groupBy("node").agg(F.sum("crowd").alias("crowd"))
@@ -225,10 +241,14 @@ def near_duplicates(docs: DataFrame, block: int = _BLOCK) -> DataFrame:
             .mapInArrow(_apart, "a bigint, b bigint"))
     groups = components(links.union(rest))
 
-    classes = nodes.join(groups, "node", "left").select("set_id", "n_shingles", F.coalesce("component", "node").alias("component"))
-    component = F.coalesce("component", "doc_id")
+    classes = written(nodes.join(groups, "node", "left").select(
+        "set_id", "n_shingles", "least", F.coalesce("component", "node").alias("component")), "classes")
+    first = classes.groupBy("component").agg(F.min("least").alias("first"))
+    classes = classes.join(first, "component").select("set_id", "n_shingles", "first")
+    alone = F.col("first").isNull()
     return described.drop("signature").join(classes, ["set_id", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        "row", "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | (F.col("first.row") == F.col("row"))).alias("kept"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from sparkrelay.llm.components import components
-from sparkrelay.llm.near_duplicates import near_duplicates
+from sparkrelay.llm.near_duplicates import near_duplicates, one_of_each
 
 
 
@@ -51,6 +51,17 @@ def test_odd_and_empty_tables(odd_docs, no_docs, odd_texts):
     assert {r.component_id for r in rows if r.doc_id == 5} == {4}
 
 
+def test_one_row_stays_of_repeated_rows_shared_ids_and_null_ids(spark):
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(40)) for k in "abcd")
+    rows = [(5, a), (5, a), (3, a + " more"), (3, b), (2, b), (None, c), (None, c), (9, c), (None, d), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(3, a + " more"), (2, b), (9, c), (None, d), (None, None), (None, None)]
+    assert sorted(map(tuple, one_of_each(docs).collect()), key=str) == sorted(kept, key=str)
+    groups = near_duplicates(docs).collect()
+    assert sorted((str(r.component_id) for r in groups)) == sorted(["3"] * 3 + ["2"] * 2 + ["9"] * 3 + ["None"] * 3)
+    assert sum(r.kept for r in groups) == len(kept)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1300)] + [(7, 7), (1, 0)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
