@@ -20,13 +20,16 @@ per worker.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as ds
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +38,7 @@ from tokenizers import Tokenizer
 
 from ..operators.archive import filesystem_for
 from ..session import new_work_dir
-from .bpe import _SPACE, broadcast_vocabulary, default_vocabulary, text_runs
+from .bpe import _BYTES, _SPACE, BYTE_LEVEL, broadcast_vocabulary, default_vocabulary, text_runs
 from .corpus import read_corpus, written
 from .perfect_hash import PerfectHash
 from .textbytes import text_column
@@ -46,7 +49,11 @@ PART_PAIRS = 4_000_000
 _FAN, _SLICE = 16, 1 << 16
 #: Distinct pieces of text that a worker remembers.
 _MOST_PIECES = 400_000
+#: Pieces of more characters are encoded on their own, by a library that bears very long runs.
+_LONG_PIECE = 10_000
 #: White space that always begins a new token after a word; a carriage return may end one.
+_SPACES = {chr(i) for i in range(0x3001) if re.match(f"[{_SPACE}]", chr(i))}
+_RARE = "\0" + "".join(sorted(_SPACES - {" ", "\n"}))
 _BLANK = _SPACE.replace(r"\x09-\x0D", r"\x09-\x0C")
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+(?:\r[{_SPACE}]*[^{_SPACE}]*)*|[{_SPACE}]+")
 _B = 0xFFFFFFFF
@@ -57,16 +64,18 @@ class Aligner:
 
     ``known`` numbers the pieces.  ``figures`` has a column for each of them: tokens
     of both tokenizers, groups, links, and whether the tokens spell the piece out.
-    ``pairs`` holds the links of all pieces in order, first id * 2**32 + second id.
+    ``pairs`` holds the links of all pieces in order, first id * 2**32 + second id;
+    ``groups`` the ids of each piece's groups as text, such as ``a1,a2|b1;a3|b2;``.
     """
 
     def __init__(self, first: bytes, second: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.first, self.second = Tokenizer.from_buffer(first), SentencePieceProcessor(model_proto=second)
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
-        names = self.first.get_vocab()
+        self.exact, self.second = Tokenizer.from_buffer(first), SentencePieceProcessor(model_proto=second)
+        self.exact.encode_special_tokens = True
+        self.exact.no_truncation()
+        self.exact.no_padding()
+        self.first = _fast_encoder(json.loads(first))
+        names = self.exact.get_vocab()
         self.first_size = np.zeros(max(names.values()) + 1, np.int64)
         self.first_size[list(names.values())] = [len(t) for t in names]  # a character stands for a byte
         self.second_bytes = [self._bytes(i) for i in range(self.second.get_piece_size())]
@@ -85,65 +94,102 @@ class Aligner:
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[str] = []
+        self.groups: list[bytes] = []
         self.figures, self.pairs = np.zeros((5, 0), np.int64), np.zeros(0, np.int64)
 
+    def _first_ids(self, pieces: list[str]) -> np.ndarray:
+        """Ids of all pieces in turn.  Pieces that end with a word are encoded at once: no token goes on after it."""
+        out, joined = [], []
+        for p in pieces:
+            if len(p) < _LONG_PIECE and p[-1] not in _SPACES:
+                joined.append(p)
+                continue
+            out += [self.first("".join(joined)), self.exact.encode(p, add_special_tokens=False).ids]
+            joined = []
+        return np.concatenate([np.array(ids, np.int64) for ids in [*out, self.first("".join(joined))]])
+
     def _second_ids(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of pieces inside a text: the tokenizer puts a space before each, as texts have at their start."""
+        """Ids of each piece inside a text: the tokenizer puts a space before it, as texts have at their start."""
         spaced = [p[0] == " " for p in pieces]
         found = self.second.encode([p[1:] if s else p for p, s in zip(pieces, spaced)], num_threads=1)
         return [(ids or [self.space]) if s else ids[1:] for ids, s in zip(found, spaced)]
 
     def _learn(self, pieces: list[str]) -> None:
-        a = [e.ids for e in self.first.encode_batch(pieces, add_special_tokens=False)]
-        b = self._second_ids(pieces)
-        raw = [p.encode() for p in pieces]
-        spelt = np.array([b"".join([self.second_bytes[i] for i in ids]) == r for ids, r in zip(b, raw)], bool)
-        for k in np.flatnonzero(~spelt).tolist():  # such texts have no tokens
-            a[k], b[k] = [], []
-        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        ids_a, ids_b = (np.fromiter((i for x in ids for i in x), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
-        end_a, end_b = np.cumsum(self.first_size[ids_a]), np.cumsum(self.second_size[ids_b])
-        low = np.searchsorted(end_b, end_a - self.first_size[ids_a], "right")
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        raw, ids = [p.encode() for p in pieces], self._second_ids(pieces)
+        spelt = np.ones(len(pieces), bool)
+        if b"".join([self.second_bytes[i] for i in chain.from_iterable(ids)]) != b"".join(raw):
+            spelt[:] = [b"".join([self.second_bytes[i] for i in own]) == r for own, r in zip(ids, raw)]
+            ids = [own if good else [] for own, good in zip(ids, spelt)]  # such texts have no tokens
+            pieces = [p for p, good in zip(pieces, spelt) if good]
+        a, b = self._first_ids(pieces), np.fromiter(chain.from_iterable(ids), np.int64)
+        end_a, end_b = np.cumsum(self.first_size[a]), np.cumsum(self.second_size[b])
+        ends = np.cumsum(np.where(spelt, [len(r) for r in raw], 0))
+        low = np.searchsorted(end_b, end_a - self.first_size[a], "right")
         links = np.searchsorted(end_b, end_a, "left") - low + 1
-        of = np.repeat(np.arange(len(ids_a)), links)
+        of = np.repeat(np.arange(len(a)), links)
         other = np.arange(len(of)) - np.repeat(np.cumsum(links) - links, links) + low[of]
-        piece = np.repeat(np.arange(len(pieces)), n_a)
-        last = np.isin(end_a, end_b)
-        figures = [n_a, n_b, np.bincount(piece[last], minlength=len(pieces)),
-                   np.bincount(piece, links, len(pieces)).astype(np.int64), spelt]
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        groups = end_a[np.isin(end_a, end_b, assume_unique=True)]
+        until = [np.searchsorted(end, ends, "right") for end in (end_a, end_b, groups)]
+        figures = [np.diff(u, prepend=0) for u in until]
+        total = np.concatenate([[0], np.cumsum(links)])
+        figures += [np.diff(total[until[0]], prepend=0), spelt]
         self.figures = np.concatenate([self.figures, np.array(figures, np.int64)], 1)
-        self.pairs = np.concatenate([self.pairs, ids_a[of] << 32 | ids_b[other]])
-        self.groups += self._spelled(ids_a, ids_b, np.flatnonzero(last) + 1, np.flatnonzero(np.isin(end_b, end_a)) + 1, figures[2])
-
-    @staticmethod
-    def _spelled(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, counts: np.ndarray) -> list[str]:
-        """Groups of each piece as text, such as ``a1,a2|b1;a3|b2``."""
-        a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups, i, j = [], 0, 0
-        for x, y in zip(ends_a.tolist(), ends_b.tolist()):
-            groups.append(f"{a[i] if x == i + 1 else ','.join(a[i:x])}|{b[j] if y == j + 1 else ','.join(b[j:y])}")
-            i, j = x, y
-        out, i = [], 0
-        for n in counts.tolist():
-            out.append(groups[i] if n == 1 else ";".join(groups[i:i + n]))
-            i += n
-        return out
+        self.pairs = np.concatenate([self.pairs, a[of] << 32 | b[other]])
+        # Tokens in the order in which groups name them: each group's first ids, then its second ids.
+        place = np.concatenate([2 * np.searchsorted(groups, end_a), 2 * np.searchsorted(groups, end_b) + 1])
+        order = np.argsort(place, kind="stable")
+        text, at = _numbers(np.concatenate([a, b])[order], place[order])
+        cuts = at[until[0] + until[1]].tolist()
+        self.groups += [text[x:y] for x, y in zip([0, *cuts], cuts)]
 
     def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the pieces of all texts, and how many each text has: none where tokens don't spell it out."""
-        cut = [_PIECES.findall(" " + t) if t else [] for t in texts]
+        cut = [_cut(" " + t) if t else [] for t in texts]
         new = set().union(*cut) - self.known.keys()
         if new:
             self._learn(list(new))
         sizes = np.array([len(c) for c in cut])
-        numbers = np.fromiter(map(self.known.__getitem__, (p for c in cut for p in c)), np.int64, sizes.sum())
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, sizes.sum())
         text = np.repeat(np.arange(len(texts)), sizes)
         wrong = np.bincount(text, self.figures[4][numbers] == 0, len(texts)) > 0
         return numbers[~wrong[text]], np.where(wrong, 0, sizes)
 
 
+def _cut(text: str) -> list[str]:
+    """Pieces of a text that begins with a space."""
+    if not any(c in text for c in _RARE):
+        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")[1:]
+        if " " not in pieces and "\n" not in pieces:  # no white space runs
+            return pieces
+    return _PIECES.findall(text)
+
+
+def _fast_encoder(spec: dict) -> Callable[[str], list[int]]:
+    """Encodes plain text with a byte-level vocabulary whose ids are in the order of its merges."""
+    own, ids = {ord(c): b for b, c in _BYTES.items()}, spec["model"]["vocab"]
+    made = [ids["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in spec["model"]["merges"]]
+    if made != sorted(made) or not spec["pre_tokenizer"].get("use_regex", True):
+        raise ValueError("ids do not stand for the order of merges")
+    ranks = {t.translate(own).encode("latin-1"): i for t, i in ids.items() if i <= made[-1]}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+def _numbers(ids: np.ndarray, place: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """``ids`` as decimal text, and where each begins in it.
+
+    A comma follows within a place, ``|`` after an even one, ``;`` after an odd one.
+    """
+    digits = 1 + sum((ids >= 10 ** k).astype(np.int64) for k in range(1, 10))
+    at = np.concatenate([[0], np.cumsum(digits + 1)])
+    out = np.zeros(at[-1], np.uint8)
+    out[at[1:] - 1] = np.where(place == np.append(place[1:], -1), ord(","), np.where(place % 2, ord(";"), ord("|")))
+    for k in range(int(digits.max(initial=0))):
+        own = digits > k
+        out[at[1:][own] - 2 - k] = ids[own] // 10 ** k % 10 + ord("0")
+    return out.tobytes(), at
+
+
 _aligners: dict[tuple, Aligner] = {}
 
 
@@ -209,7 +255,6 @@ def _linked_pairs(docs: DataFrame, first, second) -> DataFrame:
     """Linked pairs of each task with their counts: ``task``, ``pair``, ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, seen = _aligner(first, second), np.zeros(0, np.int64)
-        aligner.clear()
 
         def counted() -> pa.RecordBatch:
             times = np.repeat(np.pad(seen, (0, len(aligner.known) - len(seen))), aligner.figures[3])
@@ -304,7 +349,6 @@ def align_tokens(docs: DataFrame, first: str, second: str, most: int = PART_PAIR
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, counts = _aligner(*shared), PairCounts(folder, parts)
-        aligner.clear()
         sums = np.zeros((2, 0), np.int64)
         for b in batches:
             for row, texts in text_runs(text_column(b)):
@@ -319,7 +363,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, most: int = PART_PAIR
                 np.cumsum(figures[:, numbers], 1, out=totals[:, 1:])
                 totals = totals[:, ends[1:]] - totals[:, ends[:-1]]
                 spelled, at = list(map(aligner.groups.__getitem__, numbers.tolist())), ends.tolist()
-                hashes = [hashlib.sha256(";".join(spelled[x:y]).encode()).hexdigest() if y > x else "" for x, y in zip(at, at[1:])]
+                hashes = [hashlib.sha256(b"".join(spelled[x:y])[:-1]).hexdigest() if y > x else "" for x, y in zip(at, at[1:])]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": b.column(0).slice(row, len(texts)),
                     **dict(zip(("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"), totals)),
