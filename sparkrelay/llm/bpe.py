@@ -18,6 +18,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from struct import pack
 
 import ahocorasick
@@ -33,6 +34,8 @@ from .textbytes import text_column
 #: Stands for the end of a word inside token strings; never in byte-level text.
 _END = "\ue000"
 _FAR = np.int64(1) << 40
+#: Words of more bytes are merged one by one.
+_LONG = 256
 #: White space as the tokenizers library sees it; Python also counts U+001C to U+001F.
 _SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 #: How byte-level tokenizers without a pattern of their own cut texts.
@@ -81,6 +84,7 @@ class Vocabulary:
         self.joiner, self.byte_level = self._decoder(spec.get("decoder"))
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._merges([[own(x) for x in (m if isinstance(m, list) else m.split(" "))] for m in model["merges"]])
+        self._rank_of: dict[int, int] = {}
         self.cache: dict[str, bytes] = {}
         self.most_cached = most_cached
 
@@ -213,6 +217,36 @@ class Vocabulary:
         kept = tokens >= 0
         return tokens[kept], kept.sum(1)
 
+    def merged_long(self, codes: np.ndarray) -> np.ndarray:
+        """:meth:`merged` of one long word: a heap holds its pairs, so no step looks at the whole word."""
+        if not self._rank_of:
+            self._rank_of = dict(zip(self._pairs.tolist(), self._pair_ranks.tolist()))
+        n, known, size, far = len(codes), self._rank_of.get, len(self.tokens), int(_FAR)
+        own = self._single[codes]
+        own[-1] = self._ending[codes[-1]]
+        ranks = np.append(self.pair_ranks(own[:-1], own[1:]), _FAR)
+        have = np.flatnonzero(ranks < _FAR)
+        heap = (ranks[have] << 40 | have).tolist()
+        heapify(heap)
+        tokens, ranks, made = own.tolist(), ranks.tolist(), self._made.tolist()
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        while heap:
+            rank, at = divmod(heappop(heap), 1 << 40)
+            if ranks[at] != rank:  # merged or replaced since
+                continue
+            gone = after[at]
+            tokens[at], tokens[gone], ranks[gone] = made[rank], -1, far
+            after[at] = then = after[gone]
+            if then < n:
+                before[then] = at
+            for x, y in ((before[at], at), (at, then)):
+                if x >= 0:
+                    ranks[x] = r = known(tokens[x] * size + tokens[y], far) if y < n else far
+                    if r < far:
+                        heappush(heap, r << 40 | x)
+        tokens = np.array(tokens)
+        return tokens[tokens >= 0]
+
     def learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of new words: propose, verify all pairs at once, merge the rest exactly."""
         mark = self.end or _END
@@ -230,6 +264,9 @@ class Vocabulary:
         bad[word[inner[~fine]]] = True
         out = dict(zip(words, _cut(token, np.bincount(word, minlength=len(words)))))
         sizes, bad = (ends - starts)[bad], np.flatnonzero(bad)
+        for i in bad[sizes > _LONG].tolist():
+            out[words[i]] = self.merged_long(codes[starts[i]:ends[i]]).astype("<u4").tobytes()
+        sizes, bad = sizes[sizes <= _LONG], bad[sizes <= _LONG]
         order = np.argsort(sizes, kind="stable")
         limit = 8
         while len(order):  # words of like length together, so little of the table is empty

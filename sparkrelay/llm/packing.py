@@ -13,6 +13,7 @@ nothing is shuffled and a lost task is simply repeated with the same result.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -28,6 +29,10 @@ from .corpus import read_corpus, written
 from .textbytes import text_column
 
 
+#: Characters of white space in a row that the fast encoder is spared.
+_LONG_RUN = 100_000
+
+
 @dataclass(frozen=True)
 class Limits:
     """What one sequence may hold."""
@@ -106,13 +111,15 @@ class Packer:
 def text_encoder(v: Vocabulary) -> Callable[[str], bytes]:
     """Encodes texts with a byte-level vocabulary whose ids follow the order of its merges.
 
-    ``tiktoken`` then gives the same ids several times faster.  Special
-    tokens in a text count as such.
+    ``tiktoken`` then gives the same ids several times faster, but cannot bear
+    very long runs of white space.  Special tokens in a text count as such.
     """
-    ranks = v.byte_ranks()
+    ranks, long_run = v.byte_ranks(), re.compile(rf"\s{{{_LONG_RUN}}}")
     encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=v.special)
 
     def encode(text: str) -> bytes:
+        if len(text) > _LONG_RUN and long_run.search(text):
+            return v.encode([text])[0]
         special = any(t in text for t in v.special)
         ids = encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
         return np.array(ids, "<u4").tobytes()

@@ -32,30 +32,21 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words lie in a window of three words that the text holds twice or more.
 
-    Each window becomes one number, its hash with its place in the lowest bits,
-    so that sorting brings equal windows side by side.  At least 52 bits of the
-    hash are kept in texts of up to 4,096 words, 44 up to a million.
+    Sorting the windows' hashes, each with its place, brings equal windows side by side.
     """
-    bits = F.when(F.size(words) <= 1 << 12, 12).when(F.size(words) <= 1 << 20, 20).otherwise(31)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
+        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")))
 
-    def windows(b: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.call_function(
-            "shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), b) + i)
-
-    def places(s: Column, b: Column) -> Column:
-        def differ(x: Column, y: Column) -> Column:
-            return F.coalesce(F.call_function("shiftright", x.bitwiseXOR(y), b), F.lit(1))
-
-        again = F.filter(s, lambda x, i: (differ(x, F.get(s, i + 1)) == 0) | (differ(x, F.get(s, i - 1)) == 0))
-        return F.sort_array(F.transform(again, lambda x: x - F.call_function("shiftleft", F.call_function("shiftright", x, b), b)))
+    def places(s: Column) -> Column:
+        again = F.filter(s, lambda x, i: x["hash"].eqNullSafe(F.get(s, i + 1)["hash"]) | x["hash"].eqNullSafe(F.get(s, i - 1)["hash"]))
+        return F.sort_array(F.transform(again, lambda x: x["at"]))
 
     def covered(at: Column) -> Column:
         start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("until"))
         return F.aggregate(at, start, lambda a, i: F.struct(
-            (a["n"] + i + 3 - F.greatest(i, a["until"])).alias("n"), (i + 3).alias("until")), lambda a: a["n"])
+            (a["n"] + i + 3 - F.greatest(i, a["until"])).alias("n"), (i + 3).cast("long").alias("until")), lambda a: a["n"])
 
-    return F.when(F.size(words) < 4, F.lit(0).cast("long")).otherwise(
-        let(bits, lambda b: let(F.sort_array(windows(b)), lambda s: covered(places(s, b)))))
+    return F.when(F.size(words) < 4, F.lit(0).cast("long")).otherwise(let(F.sort_array(windows), lambda s: covered(places(s))))
 
 
 def measured(docs: DataFrame) -> DataFrame:

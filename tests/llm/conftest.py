@@ -1,11 +1,5 @@
 import pytest
-
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-
-
-def frame(spark, texts, source="a.example"):
-    rows = [(i, t, "en", source, None if t is None else len(t)) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, SCHEMA)
+from small_corpora import SCHEMA, frame
 
 
 @pytest.fixture(scope="session")

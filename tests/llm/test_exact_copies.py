@@ -2,8 +2,8 @@ import hashlib
 import re
 from collections import defaultdict
 
-from conftest import frame
 from pyspark.sql import functions as F
+from small_corpora import frame
 
 from sparkrelay.llm.exact_copies import directory, exact_copies
 
