@@ -24,7 +24,7 @@ def _start(spark: SparkSession) -> None:
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, on hosts of good standing."""
     _start(spark)
-    documents = quality_rules.measured(docs)
+    documents = written(quality_rules.measured(docs), "measured")  # read twice: for hosts, then for documents
     kept = quality_rules.judged(documents, quality_rules.failed_hosts(documents)).filter("rules.kept")
     return kept.select(docs.columns)
 
