@@ -164,12 +164,13 @@ def roll_by_size_or_time(spark: SparkSession, tables: str) -> DataFrame:
                     F.col("first_id").alias("first_sequence"), F.col("last_id").alias("last_sequence"))
 
 
-def archive_hot_shard_rolling(spark: SparkSession, tables: str, stream: str = "store-clicks") -> DataFrame:
-    """Segments of a stream whose busiest shard never pauses, at 8 KB or 5 minutes."""
+def archive_hot_shard_rolling(spark: SparkSession, tables: str, stream: str = "store-clicks",
+                              chunks: int | None = None) -> DataFrame:
+    """Segments of a stream whose busiest shard never pauses, at 8 KB or 5 minutes; no task rolls all of a shard."""
     bursts = with_sequence_key(stream_records(read_table(spark, tables, "burst_records"), stream))
     bursts = bursts.withColumn("bytes", F.octet_length("data").cast("long") + 1)
     s = roll(bursts, ["shard_id"], ["seq_key"], "sequence_number", "approximate_arrival_ts", "bytes",
-             RollLimits(8192, timedelta(minutes=5))).segments
+             RollLimits(8192, timedelta(minutes=5)), max_partition_rows=0, chunks=chunks).segments
     return s.select("shard_id", "segment_id", "n_messages", "n_bytes", "commit_ts", "reason",
                     F.col("first_id").alias("first_sequence"), F.col("last_id").alias("last_sequence"))
 

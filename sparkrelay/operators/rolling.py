@@ -187,7 +187,7 @@ MAX_PARTITION_ROWS_PER_TASK = 2_000_000
 def roll(messages: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str | Column],
          id_col: str, ts_col: str, bytes_col: str, limits: RollLimits,
          flag_cols: Sequence[str] = (), with_labels: bool = False,
-         max_partition_rows: int = MAX_PARTITION_ROWS_PER_TASK) -> Rolled:
+         max_partition_rows: int = MAX_PARTITION_ROWS_PER_TASK, chunks: int | None = None) -> Rolled:
     """Cut each ``key_cols`` partition of ``messages`` into segments.
 
     ``order_cols`` give the message order (unique within a partition);
@@ -201,8 +201,9 @@ def roll(messages: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str
     (``spark.checkpoint.dir`` must be set).
 
     When some source partition holds more than ``max_partition_rows``
-    messages, the roll is split across tasks at sync points
-    (:mod:`sparkrelay.operators.rolling_split`); the result is the same.
+    messages, all are rolled in ``chunks`` (by default as many as a shuffle has
+    partitions) that many tasks share (:mod:`sparkrelay.operators.rolling_split`);
+    the result is the same.
     """
     key_cols = list(key_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
@@ -216,7 +217,7 @@ def roll(messages: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str
         from .rolling_split import roll_split
         id_type = messages.schema[id_col].dataType
         segs, labels = roll_split(prep.withColumn("_id", F.col("_id").cast("string")), key_cols, order_names,
-                                  flag_cols, limits, with_labels)
+                                  flag_cols, limits, with_labels, chunks)
         segs = (segs.withColumn("first_id", F.col("first_id").cast(id_type))
                 .withColumn("last_id", F.col("last_id").cast(id_type)))
         if labels is not None:

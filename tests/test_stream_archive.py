@@ -4,10 +4,12 @@ import json
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
+from test_rolling import rule
 
 from sparkrelay.jobs import kinesis, streams
-from sparkrelay.operators.rolling import RollLimits, SegmentState
+from sparkrelay.operators.rolling import RollLimits
 
 SCHEMA = ("stream_name string, shard_id string, sequence_number string, approximate_arrival_ts timestamp, "
           "partition_key string, data binary, landed_ts timestamp")
@@ -88,17 +90,18 @@ def test_compaction_keeps_every_byte_in_order(spark, sf001, tmp_path):
         assert all(r.n_bytes >= 8192 for r in rows[:-1])
 
 
-def test_hot_shard_rolls_message_by_message(spark, sf001):
+@pytest.mark.parametrize("chunks", [1, 50])
+def test_hot_shard_rolls_message_by_message(spark, sf001, chunks):
     rows = (spark.read.parquet(f"{sf001}/burst_records.parquet").filter("stream_name = 'store-clicks'")
             .dropDuplicates(["shard_id", "sequence_number"])
             .select("shard_id", "sequence_number", F.unix_micros("approximate_arrival_ts").alias("t"),
                     (F.octet_length("data") + 1).alias("b")).collect())
     want = set()
     for shard in {r.shard_id for r in rows}:
-        state = SegmentState(8192, 300_000_000)
-        for r in sorted((r for r in rows if r.shard_id == shard), key=lambda r: int(r.sequence_number)):
-            state.push(r.t, r.b, r.sequence_number)
-        state.flush()
-        want |= {(shard, c[0], c[1], c[2], c[4], c[5], c[6]) for c in state.take_closed()}
-    got = kinesis.archive_hot_shard_rolling(spark, sf001).drop("commit_ts").collect()
+        own = sorted((r for r in rows if r.shard_id == shard), key=lambda r: int(r.sequence_number))
+        start = 0
+        for segment, n, size, commit, reason in rule([(r.t, r.b) for r in own], 8192, 300_000_000):
+            want.add((shard, segment, n, size, commit, reason, own[start].sequence_number, own[start + n - 1].sequence_number))
+            start += n
+    got = kinesis.archive_hot_shard_rolling(spark, sf001, chunks=chunks).withColumn("commit_ts", F.unix_micros("commit_ts")).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
