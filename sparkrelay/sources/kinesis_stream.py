@@ -1,4 +1,4 @@
-"""A streaming Kinesis source: one input partition per shard, offsets per shard.
+"""A streaming Kinesis source: offsets per shard, any number of tasks per shard.
 
 ``spark.readStream.format("relay_kinesis")`` reads every shard of a stream
 (or the shards named in ``shard_ids``, comma-separated) from
@@ -6,16 +6,20 @@
 map from shard id to the last sequence number read, kept in the query's
 checkpoint, so a restart resumes after it.  A child shard is read only once
 its parents have been read to their end, so a key's records stay in order
-across splits and merges; the reader keeps the last committed offsets in
+across splits and merges; the reader keeps the last planned offsets in
 ``offsets_path`` (beside the checkpoint) to keep that rule after a restart.
 
-Records come from a shard client named by ``client`` (``landing`` or ``module:Class``), built
-on the driver for offsets and on executors for reading, with the reader's
+Records come from a shard client named by ``client`` (``laid_out`` or ``module:Class``), built
+where offsets are planned and on executors for reading, with the reader's
 options.  A client has ``shards()`` -> ``[(shard_id, parent, adjacent_parent,
-ending_sequence)]``, ``latest(shard_id)`` -> last sequence number or None, and
-``read(shard_id, after, upto, limit)`` -> records ``(sequence_number,
+ending_sequence)]``, ``latest(shard_id)`` -> last sequence number or None,
+``ranges(shard_id, after, upto)`` -> values that each name a bounded part of the
+records in between, and ``read(range)`` -> records ``(sequence_number,
 approximate_arrival_ts, partition_key, data)`` in sequence order.
-:class:`LandingTableClient` replays a landing table as the shards' contents.
+
+:func:`lay_out` prepares landed records for the client ``laid_out``: Spark sorts them
+into files of bounded size, a range of one shard's sequence numbers each, and lists the
+files.  Planning reads that list alone; payloads are read by tasks, a file each.
 """
 
 from __future__ import annotations
@@ -23,12 +27,16 @@ from __future__ import annotations
 import importlib
 import json
 import re
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 SCHEMA = ("source_partition string, sequence_number string, ts timestamp, partition_key string, data binary")
 
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
 def _key(seq: str):
     s = seq.lstrip("0") or "0"
     return (len(s), s)
@@ -43,64 +51,90 @@ def _fs(path: str):
 
 
 def _client(options: dict):
-    name = options.get("client", "landing")
+    name = options.get("client", "laid_out")
     if name in CLIENTS:
         return CLIENTS[name](options)
     mod, _, cls = name.partition(":")
     return getattr(importlib.import_module(mod), cls)(options)
 
 
-class LandingTableClient:
-    """Shards of one stream as stored in ``kinesis_records`` / ``kinesis_shards`` (option ``tables``).
+def lay_out(records, shards, folder: str, most: int = 100_000) -> None:
+    """Write ``records`` of one stream to ``folder`` for the client ``laid_out``.
 
-    Repeated landings of a record are read once.
+    ``records`` has the columns of the landing table; repeated landings of a record are
+    written once.  ``shards`` has ``shard_id``, ``parent_shard_id``,
+    ``adjacent_parent_shard_id`` and ``ending_sequence``.  A file holds at most ``most`` records.
     """
+    from pyspark.sql import functions as F
+
+    from sparkrelay.functions.keys import numeric_key
+    key = numeric_key(F.col("sequence_number"))
+    n = records.count() // most + 1
+    (records.select("shard_id", "sequence_number", F.unix_micros("approximate_arrival_ts").alias("ts"), "partition_key", "data",
+                    key["n_digits"].alias("_n"), key["digits"].alias("_d"))
+     .repartitionByRange(n, "shard_id", "_n", "_d").dropDuplicates(["shard_id", "_n", "_d"])
+     .sortWithinPartitions("shard_id", "_n", "_d").drop("_n", "_d")
+     .write.partitionBy("shard_id").option("maxRecordsPerFile", most).parquet(f"{folder}/records"))
+    written = records.sparkSession.read.schema("shard_id string, sequence_number string").parquet(f"{folder}/records")
+    order = F.struct(key, "sequence_number")
+    (written.groupBy("shard_id", F.input_file_name().alias("file"))
+     .agg(F.min(order)["sequence_number"].alias("first"), F.max(order)["sequence_number"].alias("last"), F.count("*").alias("n"))
+     .coalesce(1).write.parquet(f"{folder}/ranges"))
+    (shards.select("shard_id", "parent_shard_id", "adjacent_parent_shard_id", "ending_sequence").distinct()
+     .coalesce(1).write.parquet(f"{folder}/shards"))
+
+
+class LaidOutClient:
+    """Shards of one stream as :func:`lay_out` has written them to the folder ``records``."""
 
     def __init__(self, options: dict):
-        self.tables = options["tables"].rstrip("/")
-        self.stream = options["stream_name"]
+        self.folder = options["records"].rstrip("/")
+        self._files = None
+
+    def _table(self, name):
+        import pyarrow.dataset as ds
+        fs, base = _fs(f"{self.folder}/{name}")
+        return ds.dataset(base, filesystem=fs, format="parquet").to_table().to_pylist()
 
     def shards(self):
-        import pyarrow.parquet as pq
-        t = pq.read_table(f"{self.tables}/kinesis_shards.parquet", filters=[("stream_name", "=", self.stream)])
-        return sorted({(r["shard_id"], r["parent_shard_id"], r["adjacent_parent_shard_id"], r["ending_sequence"])
-                       for r in t.to_pylist()})
+        return sorted((tuple(r[c] for c in ("shard_id", "parent_shard_id", "adjacent_parent_shard_id", "ending_sequence"))
+                       for r in self._table("shards")), key=lambda s: s[0])
 
-    def _records(self, shard):
-        import pyarrow.parquet as pq
-        t = pq.read_table(f"{self.tables}/kinesis_records.parquet",
-                          filters=[("stream_name", "=", self.stream), ("shard_id", "=", shard)],
-                          columns=["sequence_number", "approximate_arrival_ts", "partition_key", "data"])
-        seen = {}
-        for r in t.to_pylist():
-            seen.setdefault(r["sequence_number"], r)
-        return sorted(seen.values(), key=lambda r: _key(r["sequence_number"]))
+    def _of(self, shard):
+        if self._files is None:
+            self._files = {}
+            for r in sorted(self._table("ranges"), key=lambda r: _key(r["first"])):
+                self._files.setdefault(r["shard_id"], []).append(r)
+        return self._files.get(shard, [])
 
     def latest(self, shard):
-        recs = self._records(shard)
-        return recs[-1]["sequence_number"] if recs else None
-
-    def read(self, shard, after, upto, limit=None):
-        out = []
-        for r in self._records(shard):
-            k = _key(r["sequence_number"])
-            if after is not None and k <= _key(after):
-                continue
-            if upto is not None and k > _key(upto):
-                break
-            out.append((r["sequence_number"], r["approximate_arrival_ts"], r["partition_key"], r["data"]))
-            if limit and len(out) >= limit:
-                break
-        return out
+        files = self._of(shard)
+        return files[-1]["last"] if files else None
+
+    def ranges(self, shard, after, upto):
+        return [(r["file"], after, upto) for r in self._of(shard)
+                if (after is None or _key(r["last"]) > _key(after)) and _key(r["first"]) <= _key(upto)]
+
+    def read(self, part):
+        import pyarrow.parquet as pq
+        from urllib.parse import unquote
+        file, after, upto = part
+        fs, path = _fs(re.sub("^file:/+", "/", unquote(file)))
+        with fs.open_input_file(path) as source:
+            columns = ["sequence_number", "ts", "partition_key", "data"]
+            for batch in pq.ParquetFile(source).iter_batches(1000, columns=columns):
+                for r in batch.to_pylist():
+                    if (after is None or _key(r["sequence_number"]) > _key(after)) and _key(r["sequence_number"]) <= _key(upto):
+                        yield r["sequence_number"], _EPOCH + timedelta(microseconds=r["ts"]), r["partition_key"], r["data"]
 
 
 # Built-in clients by name; others are given as ``module:Class``.
-CLIENTS = {"landing": LandingTableClient}
+CLIENTS = {"laid_out": LaidOutClient}
 
 
 class ShardRange(InputPartition):
-    def __init__(self, shard, after, upto):
-        self.shard, self.after, self.upto = shard, after, upto
+    def __init__(self, shard, part):
+        self.shard, self.part = shard, part
 
 
 class KinesisStreamReader(DataSourceStreamReader):
@@ -134,17 +168,19 @@ class KinesisStreamReader(DataSourceStreamReader):
         """Every shard up to its newest record, except children of unfinished parents.
 
         A parent is finished once an earlier batch read it to its newest
-        record and it has an ending sequence number (it is closed).  Until
-        then its children keep their offsets, so they are read in later
-        micro-batches than all of their parents' records.
+        record, it has an ending sequence number (it is closed) and its own
+        parents are finished.  Until then its children keep their offsets, so they
+        are read in later micro-batches than all of their ancestors' records.
         """
         start = json.loads(self._last) if self._last else json.loads(self.initialOffset())
         latest = {shard: self.client.latest(shard) for shard, _, _, _ in self._shards}
-        finished = {shard: ending is not None and start.get(shard) == latest[shard]
-                    for shard, _, _, ending in self._shards}
+        parents = {shard: [p for p in (parent, adjacent) if p] for shard, parent, adjacent, _ in self._shards}
+        waiting = {shard for shard, _, _, ending in self._shards if ending is None or start.get(shard) != latest[shard]}
+        while more := {s for s, above in parents.items() if s not in waiting and waiting.intersection(above)}:
+            waiting |= more
         end = dict(start)
-        for shard, parent, adjacent, _ in self._shards:
-            if all(finished.get(p, True) for p in (parent, adjacent) if p):
+        for shard in parents:
+            if not waiting.intersection(parents[shard]):
                 end[shard] = latest[shard] if latest[shard] is not None else start.get(shard)
         self._last = json.dumps(end)
         return self._last
@@ -161,11 +197,12 @@ class KinesisStreamReader(DataSourceStreamReader):
         self._last = end if isinstance(end, str) else json.dumps(end)
         self._save(self._last)
         s, e = json.loads(start), json.loads(end)
-        return [ShardRange(k, s.get(k), v) for k, v in e.items() if v is not None and v != s.get(k)]
+        return [ShardRange(k, part) for k, v in e.items() if v is not None and v != s.get(k)
+                for part in self.client.ranges(k, s.get(k), v)]
 
     def read(self, partition):
         client = _client(self.options)
-        for seq, ts, key, data in client.read(partition.shard, partition.after, partition.upto):
+        for seq, ts, key, data in client.read(partition.part):
             yield (partition.shard, seq, ts, key, bytes(data))
 
     def _save(self, offsets: str) -> None:
