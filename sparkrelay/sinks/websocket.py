@@ -34,15 +34,18 @@ class WebSocketClientFactory:
     def __call__(self, sink_name: str, partition_id: int):
         import websocket  # optional dependency, present only where the sink is used
 
-        ws = websocket.create_connection(self.url, header=[f"{k}: {v}" for k, v in self.headers.items()])
+        try:
+            ws, reason = websocket.create_connection(self.url, header=[f"{k}: {v}" for k, v in self.headers.items()]), None
+        except Exception as e:  # each message then fails, by the write mode
+            ws, reason = None, f"no open connection: {e}"
 
         class _Client:
             def send(self, records):
                 errors = []
                 for r in records.itertuples(index=False):
                     try:
-                        if not ws.connected:
-                            raise NotConnected("no open connection")
+                        if ws is None or not ws.connected:
+                            raise NotConnected(reason or "no open connection")
                         ws.send(r.message)
                         errors.append(None)
                     except Exception as e:
@@ -50,6 +53,7 @@ class WebSocketClientFactory:
                 return errors
 
             def close(self):
-                ws.close()
+                if ws is not None:
+                    ws.close()
 
         return _Client()
