@@ -14,6 +14,11 @@ Parsed objects are VARIANT values; their keys are kept sorted at every depth,
 so ``to_json`` of a VARIANT is already the compact, key-sorted spelling.
 Setting fields is shallow and case-sensitive: a key of exactly that name is
 replaced whole and every other key is kept; ``a.b`` is a literal key.
+
+VARIANT can't hold every JSON value: numbers beyond 38 digits or the range of a
+double lose digits, single surrogates become ``?``, and keys are ordered by UTF-16
+units.  :func:`_held` therefore writes such values as marked strings before the
+parser sees them, and :func:`to_text` turns them back into what they were.
 """
 
 from __future__ import annotations
@@ -35,8 +40,41 @@ JSON_WS = " \t\n\r"
 EMPTY, NOT_UTF8, NOT_OBJECT, NOT_JSON = "empty", "not_utf8", "not_object", "not_json"
 
 
+# Marks are code points that never stand for characters; messages that hold them are parsed as they are.
+_BACKSLASH, _QUOTE, _NUMBER, _SURROGATE = "\ufdd0", "\ufdd1", "\ufdd2", "\ufdd3"
+# Sorts after all characters below the surrogates and before these; nothing is assigned to it.
+_HIGH = "\ud7ff"
+_MARKS = f"[{_BACKSLASH}{_QUOTE}{_NUMBER}{_SURROGATE}{_HIGH}]"
+# Numbers of 38 digits or more, of 16 with an exponent, or with an exponent of three digits.
+_BIG = r"(?=-?[0-9.]{38}|-?[0-9.]{16,}[eE]|-?[0-9.]+[eE][+-]?[0-9]{3})"
+_BIG_NUMBER = rf"(?<![0-9.eE+-]){_BIG}-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![0-9.eE+-]|\s*:)"
+_ONE_SURROGATE = (r"\\u([dD][89abAB][0-9a-fA-F]{2})(?!\\u[dD][c-fC-F])"
+                  r"|(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u([dD][c-fC-F][0-9a-fA-F]{2})")
+_HIGH_CHARACTER = r"(\\u[eEfF][0-9a-fA-F]{3}|[\x{E000}-\x{FDCF}\x{FDF0}-\x{FFFF}])"
+
+
+def _held(text: Column) -> Column:
+    """Message text in which VARIANT loses nothing; as valid, or invalid, as it was."""
+    apart = F.split(F.replace(F.replace(text, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit('\\"'), F.lit(_QUOTE)), '"', -1)
+    # Every other part lies inside a string.
+    parts = F.transform(apart, lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, _BIG_NUMBER, f'"{_NUMBER}$0"')).otherwise(
+        F.regexp_replace(F.regexp_replace(part, _ONE_SURROGATE, f"{_SURROGATE}$1$2"), _HIGH_CHARACTER, f"{_HIGH}$1")))
+    held = F.replace(F.replace(F.array_join(parts, '"'), F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
+    rare = (text.rlike(r"[0-9.]{38}|[0-9.]{16}[eE]|[0-9.]{16}[0-9.]+[eE]|[0-9][eE][+-]?[0-9]{3}|\\u[dD][89a-fA-F]")
+            | text.rlike(r"[\x{10000}-\x{10FFFF}]") & text.rlike(_HIGH_CHARACTER))
+    return F.when(rare & ~text.rlike(_MARKS), held).otherwise(text)
+
+
+def _released(json_text: Column) -> Column:
+    """Text with the marks of :func:`_held` turned back."""
+    numbers = F.regexp_replace(json_text, f'"{_NUMBER}([^"]*)"', "$1")
+    surrogates = F.regexp_replace(numbers, f"{_SURROGATE}([0-9a-fA-F]{{4}})", r"\\u$1")
+    return F.when(json_text.rlike(_MARKS), F.replace(surrogates, F.lit(_HIGH), F.lit(""))).otherwise(json_text)
+
+
 def _guarded(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{GUARD}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), _held(text), F.lit(f',"{GUARD}"]')))
 
 
 def _guard_holds(g: Column) -> Column:
@@ -125,14 +163,15 @@ def set_fields(obj: Column, fields: Mapping[str, Column]) -> Column:
         return obj
     keys = list(fields)
     as_map = F.try_variant_get(obj, "$", "map<string,variant>")
-    kept = F.map_filter(as_map, lambda k, v: ~k.isin(keys))
+    high = any(c >= "\ue000" for k in keys for c in k)
+    kept = F.map_filter(as_map, lambda k, v: ~(F.replace(k, F.lit(_HIGH), F.lit("")) if high else k).isin(keys))
     added = F.create_map(*[x for k in keys for x in (F.lit(k), fields[k])])
     return F.when(obj.isNotNull(), F.to_variant_object(F.map_concat(kept, added)))
 
 
 def to_text(obj: Column) -> Column:
-    """Compact JSON text with keys sorted at every depth."""
-    return F.to_json(obj)
+    """Compact JSON text with keys in the order of their code points at every depth."""
+    return _released(F.to_json(obj))
 
 
 def html_escape(json_text: Column) -> Column:
@@ -151,4 +190,5 @@ def html_escape(json_text: Column) -> Column:
 def top_level_string(obj: Column, key: str) -> Column:
     """The value of a top-level key when it is a JSON string, else NULL."""
     v = F.try_variant_get(obj, "$", "map<string,variant>")[F.lit(key)]
-    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
+    text = F.replace(F.try_variant_get(v, "$", "string"), F.lit(_HIGH), F.lit(""))
+    return F.when((F.schema_of_variant(v) == F.lit("STRING")) & ~text.startswith(_NUMBER), text)

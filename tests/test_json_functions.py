@@ -91,3 +91,42 @@ def test_append_equals_dict_update(spark, pairs):
         assert json.loads(got.value) == {**a, **b}
         if i >= 4:
             break
+
+
+RARE = [
+    '{"a":123456789012345678901234567890123456789012345,"b":[-0.1234567890123456789012345678901234567890123,1e400,1E-999]}',
+    '{"a":1234567890.12345678e2,"b":"1e400 and 123456789012345678901234567890123456789012345"}',
+    r'{"a":"\ud800","b":"x\udc00y","c":"\ud83d\ude00","d":"\\ud800","e":"\"\ud800\""}',
+    '{"\uff21":1,"\U0001f600":2,"\ue000":{"\U0001f600":3,"\uff21":4,"z":5},"a":"\uff21\U0001f600"}',
+    r'{"\uff21":1,"\ud83d\ude00":2,"\ud7fb":3}',
+    '{"a":1e400,"b\uff21":"\U0001f600","key":1}',
+]
+
+
+def exact(text):
+    """A JSON text's value with every number as it is written, and the order of its keys."""
+    return json.loads(text, parse_int=lambda x: ("n", x), parse_float=lambda x: ("n", x), object_pairs_hook=lambda pairs: ("o", pairs))
+
+
+def in_order(value):
+    if isinstance(value, tuple) and value[0] == "o":
+        return "o", sorted((k, in_order(v)) for k, v in value[1])
+    return [in_order(v) for v in value] if isinstance(value, list) else value
+
+
+def test_values_that_variant_cannot_hold_come_back_as_they_were(spark):
+    df = spark.createDataFrame([(i, t.encode("utf-8", "surrogatepass")) for i, t in enumerate(RARE)], "i int, p binary")
+    out = {r.i: r.v for r in df.select("i", J.to_text(J.parse_object_bytes(F.col("p"))).alias("v")).collect()}
+    for i, text in enumerate(RARE):
+        assert exact(out[i]) == in_order(exact(text)), out[i]
+    added = J.to_text(J.set_fields(J.parse_object_bytes(F.col("p")), {"\uff21": J.json_literal("7")}))
+    again = {r.i: json.loads(r.v) for r in df.select("i", added.alias("v")).collect()}
+    assert again[3] == {**json.loads(RARE[3]), "\uff21": 7} and again[4] == {**json.loads(RARE[4]), "\uff21": 7}
+
+
+def test_rare_numbers_make_nothing_valid(spark):
+    digits = "1" * 45
+    bad = [f"{{{digits}:1}}", f'{{"a":0{digits}}}', f'{{"a":{digits}.}}', f'{{"a":{digits}.1.2}}', f'{{"a":+{digits}}}', f'{{"a":{digits} {digits}}}',
+           f'{{"a":-}}{digits}', f'{{"a":{digits}e}}', f"[{digits}]", digits, f'{{"a":"{digits}}}']
+    df = spark.createDataFrame([(t.encode(),) for t in bad], "p binary")
+    assert df.filter(J.invalid_reason(F.col("p")).isNull()).collect() == []
