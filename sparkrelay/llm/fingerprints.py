@@ -7,6 +7,11 @@ differences agree, and where they stop agreeing is found by binary search.
 A fingerprint keeps ``H`` at 16 to 32 evenly spaced places; the distance of
 the places is a power of two, so the places of a longer text are among those
 of a shorter one and any two fingerprints can be compared.
+
+It also keeps ``H`` at anchors, places chosen by the characters that follow them.
+Equal passages have the same anchors wherever they stand, and multiplying by a power
+of the base makes the hashes of spans at different places comparable, so shifted
+copies are found as well.
 """
 
 from __future__ import annotations
@@ -24,7 +29,9 @@ from .corpus import read_corpus
 
 _PRIME = (1 << 31) - 1
 _BASE = 1_000_003_579 % _PRIME
-_powers = np.ones(1, np.uint64)
+_powers, _inverse_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+#: Characters that decide whether a place is an anchor.
+_WINDOW = 12
 
 
 def _fold(x: np.ndarray) -> np.ndarray:
@@ -57,8 +64,56 @@ def places(n: int) -> np.ndarray:
     return np.append(np.arange(step, n, step), n)
 
 
-def to_text(n: int, hashes: np.ndarray) -> str:
-    return f"{n:x}:" + hashes.astype(">u4").tobytes().hex()
+def anchors(hashes: np.ndarray) -> np.ndarray:
+    """Anchors of a text with these prefix hashes: a row each for place, level and ``H`` there.
+
+    A place is an anchor of level ``k`` if the hash of the characters that follow ends in
+    ``k`` zero bits.  A text keeps the levels that leave it about 32 to 64 anchors.
+    """
+    n, p = len(hashes) - 1, np.uint64(_PRIME)
+    inner = max(0, n - _WINDOW)
+    window = _fold((hashes[_WINDOW:_WINDOW + inner] - hashes[:inner]) % p * inverse_powers(inner)) % p
+    mixed = (window * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    level = np.bitwise_count((mixed & (~mixed + np.uint64(1))) - np.uint64(1)).astype(np.int64)
+    at = np.flatnonzero(level >= max(4, (n - 1).bit_length() - 6))
+    return np.stack([at, np.minimum(level[at], 32), (hashes[at] % p).astype(np.int64)])
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the base's inverse."""
+    global _inverse_powers
+    while len(_inverse_powers) < n:
+        step = np.uint64(pow(_BASE, -len(_inverse_powers), _PRIME))
+        _inverse_powers = np.concatenate([_inverse_powers, _fold(_inverse_powers * step) % np.uint64(_PRIME)])
+    return _inverse_powers[:n]
+
+
+def _spans(n: int, end: int, own: np.ndarray, level: int) -> dict[tuple[int, int], int]:
+    """Spans between the anchors of a level, as ``(length, hash)`` wherever they stand, and how many there are."""
+    own = own[:, own[1] >= level]
+    at, h = np.concatenate([[0], own[0], [n]]), np.concatenate([[0], own[2], [end]])
+    found: dict[tuple[int, int], int] = {}
+    for i, size, part in zip(at[:-1].tolist(), np.diff(at).tolist(), np.diff(h).tolist()):
+        span = size, part * pow(_BASE, -i, _PRIME) % _PRIME
+        found[span] = found.get(span, 0) + 1
+    return found
+
+
+def moved_likeness(one: tuple[int, int, np.ndarray], other: tuple[int, int, np.ndarray]) -> float:
+    """Share of the longer text in spans between anchors that the other has too, at any place.
+
+    Takes ``(n, H[n], anchors)``.
+    """
+    n, m = one[0], other[0]
+    if not n or not m:
+        return float(n == m)
+    level = max(4, (max(n, m) - 1).bit_length() - 6)
+    a, b = _spans(*one, level), _spans(*other, level)
+    return sum(size * min(k, b.get((size, h), 0)) for (size, h), k in a.items()) / max(n, m)
+
+
+def to_text(n: int, hashes: np.ndarray, own: np.ndarray) -> str:
+    return f"{n:x}:" + hashes.astype(">u4").tobytes().hex() + ":" + ",".join(f"{at:x}.{h:x}" for at, _, h in own.T.tolist())
 
 
 def common_extension(a: np.ndarray, b: np.ndarray, start: int) -> int:
@@ -139,24 +194,24 @@ def fingerprint_texts(docs: DataFrame, ranges: int | None = None) -> DataFrame:
         # The first document of a range also ends the range before; -r-1 marks such a guest in range r.
         return pd.Series([[r, -((r - 1) % len(starts)) - 1] if o else [r] for r, o in zip(own.tolist(), opens.tolist())])
 
-    def fingerprint(text: str, hashes: np.ndarray):
-        at = places(len(text))
-        return len(text), hashes[at] % np.uint64(_PRIME)
+    def fingerprint(hashes: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        n = len(hashes) - 1
+        return n, hashes[places(n)] % np.uint64(_PRIME), anchors(hashes)
+
+    def alike(one, other) -> float:
+        (n, a, own), (m, b, its) = one, other
+        return max(likeness((n, a), (m, b)), moved_likeness((n, int(a[-1]), own), (m, int(b[-1]), its)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, rows = None, []
 
-        def add(held, text, hashes, own) -> None:
-            _, doc_id, old, old_hashes, old_own = held
+        def add(held, text, own) -> None:
+            _, doc_id, old, old_own = held
             keep, tail = _edited(old, text)
-            length = keep + len(tail)
-            at = places(length)
-            inner, outer = at[at <= keep], at[at > keep]
-            # The hash of joined texts follows from those of the parts.
-            moved = _fold((hashes[outer - keep] % np.uint64(_PRIME)) * np.uint64(pow(_BASE, keep, _PRIME)))
-            edited = length, np.concatenate([old_hashes[inner], old_hashes[keep] + moved]) % np.uint64(_PRIME)
-            rows.append((doc_id, len(old), hashlib.sha256((old[:keep] + tail).encode("utf-8", "replace")).hexdigest(),
-                         to_text(*old_own), to_text(*edited), likeness(old_own, edited), likeness(old_own, own)))
+            new = old[:keep] + tail
+            edited = fingerprint(prefix_hashes(new))
+            rows.append((doc_id, len(old), hashlib.sha256(new.encode("utf-8", "replace")).hexdigest(),
+                         to_text(*old_own), to_text(*edited), alike(old_own, edited), alike(old_own, own)))
 
         def out() -> pa.RecordBatch:
             columns = list(zip(*rows)) or [()] * 7
@@ -169,11 +224,10 @@ def fingerprint_texts(docs: DataFrame, ranges: int | None = None) -> DataFrame:
                 r, guest, doc_id, text = r.as_py(), guest.as_py(), doc_id.as_py(), text.as_py()
                 if guest and (before is None or before[0] != r):
                     continue  # only the first guest follows the range's last document
-                hashes = prefix_hashes(text)
-                own = fingerprint(text, hashes)
+                own = fingerprint(prefix_hashes(text))
                 if before is not None and before[0] == r:
-                    add(before, text, hashes, own)
-                before = None if guest else (r, doc_id, text, hashes, own)
+                    add(before, text, own)
+                before = None if guest else (r, doc_id, text, own)
             yield out()
 
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]

@@ -1,5 +1,6 @@
 import datetime as dt
 import hashlib
+import random
 
 import pytest
 
@@ -19,14 +20,44 @@ def test_fingerprints_follow_the_texts(spark, odd_texts, ranges):
         edited = text[:len(text) - cut] + after[:cut]
         r = got[i]
         assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        hashes = fingerprints.prefix_hashes(edited)[fingerprints.places(len(edited))] % fingerprints._PRIME
-        assert r.edited_fingerprint == fingerprints.to_text(len(edited), hashes)
+        hashes = fingerprints.prefix_hashes(edited)
+        assert r.edited_fingerprint == fingerprints.to_text(
+            len(edited), hashes[fingerprints.places(len(edited))] % fingerprints._PRIME, fingerprints.anchors(hashes))
         prints.setdefault(r.fingerprint, set()).add(text)
         assert 0 <= r.near_next <= 1 and (r.near_edited == 1) == (edited == text)
     assert all(len(t) == 1 for t in prints.values())
     assert got[4].near_next == 1 and got[3].near_next < 0.1 and 0.6 < got[3].near_edited <= 0.75
 
 
+def test_likeness_is_the_share_of_common_passages(spark):
+    rng = random.Random(9)
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghiklmnoprstuvw", k=6)) for _ in range(n))
+
+    text, other = words(600), words(600)
+    half = len(text) // 2
+    pairs = [(text, "x" + text, 0.9, 1), (text, text[half:] + text[:half], 0.85, 1), (text, other[:half] + text[:half], 0.35, 0.55),
+             (text, other, 0, 0.05), (text, text[:half] + "ä" + text[half + 1:], 0.85, 1)]
+    texts = [t for a, b, _, _ in pairs for t in (a, b)]
+    rows = {r.doc_id: r.near_next for r in fingerprints.fingerprint_texts(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, (_, _, least, most) in enumerate(pairs):
+        assert least <= rows[2 * i] <= most, i
+
+
+def test_spans_between_anchors_are_equal_where_their_characters_are():
+    rng = random.Random(3)
+    text = "".join(rng.choices("ab", k=900))
+    hashes = fingerprints.prefix_hashes(text)
+    own, seen = fingerprints.anchors(hashes), {}
+    at = [0, *own[0].tolist(), len(text)]
+    for size, h in fingerprints._spans(len(text), int(hashes[-1] % fingerprints._PRIME), own, 0):
+        assert (size, h) not in seen
+        seen[size, h] = True
+    assert len(seen) == len({text[a:b] for a, b in zip(at, at[1:])}) > 10
+
+
 def test_fingerprints_of_odd_tables(odd_docs, no_docs):
     assert fingerprints.fingerprint_texts(no_docs).count() == 0
     assert fingerprints.fingerprint_texts(odd_docs).count() == odd_docs.count()

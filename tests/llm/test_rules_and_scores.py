@@ -80,11 +80,26 @@ def test_licenses_by_phrase_and_notice(spark, odd_docs, no_docs, odd_texts):
              "provided that the following conditions are met:", "Licensed under CC BY-NC 4.0.", ""]
     got = {r.doc_id: r for r in licenses.scan_licenses(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert tuple(got[0])[1:] == (10, 2, 2, 8, "mit", "mit", 1.0)
+    assert tuple(got[0])[1:-1] == (10, 2, 2, 8, "mit", "mit", 1.0)
     assert (got[1].n_base, got[1].first_word, got[1].labels) == (1, 1, "gpl")
     assert (got[2].n_base, got[2].first_word, got[2].labels, got[2].score) == (0, None, "", 0.0)
     assert (got[3].base_labels, got[3].labels) == ("", "bsd") and 0.8 <= got[3].score < 1
-    assert got[4].labels == "cc-by-nc" and tuple(got[5])[1:] == (0, 0, None, None, "", "", 0.0)
+    assert got[4].labels == "cc-by-nc" and tuple(got[5])[1:] == (0, 0, None, None, "", "", 0.0, [])
+    assert [tuple(n) for n in got[3].notices] == [("bsd", 1, 23, got[3].score)]
+
+
+def test_notices_need_their_own_words_in_one_place(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction")
+    half = " ".join(mit.split()[:12])
+    spread = " ".join(f"{w} filler filler filler filler" if i % 3 == 2 else w for i, w in enumerate(mit.split()))
+    texts = ["licensed under cc " * 4, half, f"{half} {half} {half}", spread, f"a b {mit} c {mit}", "Licensed under \u212a CC BY 4.0",
+             "This program is free software: you can redistribute it and modify it under the terms of the GNU General Public License "
+             "as published by the Free Software Foundation"]
+    got = {r.doc_id: r for r in licenses.scan_licenses(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i].labels for i in range(7)] == ["", "", "", "", "mit", "", "gpl"]
+    assert [(n.first_word, n.end_word) for n in got[4].notices] == [(2, 31), (32, 61)]
 
 
 def test_toxicity_needs_insult_and_group_together(spark):
