@@ -88,15 +88,12 @@ def inverse_powers(n: int) -> np.ndarray:
     return _inverse_powers[:n]
 
 
-def _spans(n: int, end: int, own: np.ndarray, level: int) -> dict[tuple[int, int], int]:
-    """Spans between the anchors of a level, as ``(length, hash)`` wherever they stand, and how many there are."""
+def _spans(n: int, end: int, own: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct spans between the anchors of a level, as length * 2**31 + hash wherever they stand, and how many there are."""
     own = own[:, own[1] >= level]
     at, h = np.concatenate([[0], own[0], [n]]), np.concatenate([[0], own[2], [end]])
-    found: dict[tuple[int, int], int] = {}
-    for i, size, part in zip(at[:-1].tolist(), np.diff(at).tolist(), np.diff(h).tolist()):
-        span = size, part * pow(_BASE, -i, _PRIME) % _PRIME
-        found[span] = found.get(span, 0) + 1
-    return found
+    part = (np.diff(h) % _PRIME).astype(np.uint64) * inverse_powers(n + 1)[at[:-1]] % np.uint64(_PRIME)
+    return np.unique(np.diff(at) << 31 | part.astype(np.int64), return_counts=True)
 
 
 def moved_likeness(one: tuple[int, int, np.ndarray], other: tuple[int, int, np.ndarray]) -> float:
@@ -108,8 +105,9 @@ def moved_likeness(one: tuple[int, int, np.ndarray], other: tuple[int, int, np.n
     if not n or not m:
         return float(n == m)
     level = max(4, (max(n, m) - 1).bit_length() - 6)
-    a, b = _spans(*one, level), _spans(*other, level)
-    return sum(size * min(k, b.get((size, h), 0)) for (size, h), k in a.items()) / max(n, m)
+    (a, times), (b, its) = _spans(*one, level), _spans(*other, level)
+    both, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    return int((both >> 31) @ np.minimum(times[i], its[j])) / max(n, m)
 
 
 def to_text(n: int, hashes: np.ndarray, own: np.ndarray) -> str:

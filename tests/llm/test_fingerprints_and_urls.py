@@ -1,6 +1,7 @@
 import datetime as dt
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 
@@ -50,12 +51,12 @@ def test_spans_between_anchors_are_equal_where_their_characters_are():
     rng = random.Random(3)
     text = "".join(rng.choices("ab", k=900))
     hashes = fingerprints.prefix_hashes(text)
-    own, seen = fingerprints.anchors(hashes), {}
+    own = fingerprints.anchors(hashes)
     at = [0, *own[0].tolist(), len(text)]
-    for size, h in fingerprints._spans(len(text), int(hashes[-1] % fingerprints._PRIME), own, 0):
-        assert (size, h) not in seen
-        seen[size, h] = True
-    assert len(seen) == len({text[a:b] for a, b in zip(at, at[1:])}) > 10
+    spans, times = fingerprints._spans(len(text), int(hashes[-1] % fingerprints._PRIME), own, 0)
+    passages = Counter(text[a:b] for a, b in zip(at, at[1:]))
+    assert sorted(times.tolist()) == sorted(passages.values()) and len(passages) > 10
+    assert sorted((spans >> 31).tolist()) == sorted(map(len, passages))
 
 
 def test_fingerprints_of_odd_tables(odd_docs, no_docs):
