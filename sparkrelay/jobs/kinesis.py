@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 from ..functions.keys import numeric_key
-from ..functions.text import decode_utf8, split_lines
+from ..functions.text import decode_utf8
 from ..functions.timefmt import object_key
 from ..operators import reports, shards
 from ..operators.archive import (day_objects, numbered_lines, read_objects, readback_daily, to_publish, with_object_keys,
@@ -358,15 +358,12 @@ def kinesis_consume_to_lines(spark: SparkSession, tables: str, out: str | None =
     Runs as a stream (``relay_kinesis``) with progress in the checkpoint, so
     a restart neither loses nor repeats lines; within a shard lines are
     written in sequence order and child shards after their parents.  One row
-    per line written: its record, 1-based line number and text.
+    per line read back from the files: its record, 1-based line number and text.
     """
     from .streams import export_lines
-    out = out or new_work_dir(spark, "exports-telemetry")
-    written = export_lines(spark, tables, out)
-    lines = written.select(F.col("source_partition").alias("shard_id"), "sequence_number",
-                           F.posexplode(split_lines(F.col("data"))).alias("_pos", "_line"))
-    return lines.select("shard_id", "sequence_number", (F.col("_pos") + 1).cast("int").alias("line_no"),
-                        decode_utf8(F.col("_line")).alias("line"))
+    lines = export_lines(spark, tables, out or new_work_dir(spark, "exports"))
+    return lines.select(F.col("source_partition").alias("shard_id"), "sequence_number", F.col("line_no").cast("int").alias("line_no"),
+                        decode_utf8(F.col("line")).alias("line"))
 
 
 # ---- landing table checks and reports ----------------------------------------
@@ -404,6 +401,11 @@ def kinesis_checkpoint_positions(spark: SparkSession, tables: str) -> DataFrame:
     return shards.checkpoint_positions(records(spark, tables), shard_map(spark, tables))
 
 
+def kinesis_reshard_plan(spark: SparkSession, tables: str, stream: str = "store-clicks", n_shards: int = 16) -> DataFrame:
+    """Hash-key ranges that would spread the bytes of a load test evenly over ``n_shards`` shards."""
+    return shards.balanced_ranges(stream_records(read_table(spark, tables, "burst_records"), stream), n_shards)
+
+
 def kinesis_retry_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return retry_marks(distinct_records(records(spark, tables)))
 
