@@ -24,6 +24,7 @@ from ..operators.archive import (day_objects, numbered_lines, read_objects, read
 from ..operators.dedup import exactly_once, merge_landings, retry_marks
 from ..operators.rolling import RollLimits, roll, roll_by_window
 from ..plans.compaction import compact_days
+from ..plans.erasure import erase_accounts
 from ..plans.archive import ArchiveSpec, plan_archive, read_archive, write_archive
 from ..plans.transform import ColumnTransformer, JsonAppend, apply_transform
 from ..session import new_work_dir
@@ -314,6 +315,20 @@ def audit_archive(spark: SparkSession, tables: str, root: str | None = None) ->
     return run.manifest.select("shard_id", "segment_id", "n_messages", "commit_ts", "reason", "object_key")
 
 
+def archive_erase_accounts(spark: SparkSession, tables: str, root: str | None = None, accounts: DataFrame | None = None) -> DataFrame:
+    """Archive the audit trail, then erase all messages that hold one of ``accounts`` (column ``account``).
+
+    By default the accounts are the trail's partition keys that end in 3, a stand-in for erasure
+    requests.  The cleaned archive lies under ``root/cleaned``; one row per object of the original.
+    """
+    root = root or new_work_dir(spark, "audit-erasure")
+    audit_archive(spark, tables, f"{root}/archive")
+    if accounts is None:
+        trail = records(spark, tables).filter(F.col("stream_name") == AUDIT)
+        accounts = trail.filter(F.col("partition_key").endswith("3")).select(F.col("partition_key").alias("account"))
+    return erase_accounts(spark, f"{root}/archive", accounts, f"{root}/cleaned")
+
+
 BACKFILL_FROM = datetime(2024, 6, 3, tzinfo=timezone.utc)
 BACKFILL_TO = datetime(2024, 6, 10, tzinfo=timezone.utc)
 

@@ -120,13 +120,14 @@ class Transformed:
 
 
 def apply_transform(df: DataFrame, payload: str, transformer: Transformer | None,
-                    mode: str = "quarantine", out_col: str = "value") -> Transformed:
+                    mode: str = "quarantine", out_col: str = "value", store: str | None = None) -> Transformed:
     """Run ``transformer`` on ``df[payload]``; split by the transform-error mode.
 
     ``delivered`` carries every input column plus ``failed`` and ``out_col``;
     in ``quarantine`` mode ``quarantined`` holds the failed rows with their
     original payload and ``reason`` (in other modes it is empty).  ``errors``
-    holds them in every mode, for a log of what failed.
+    holds them in every mode, for a log of what failed.  Transformed messages are
+    written to the new folder ``store``, if given, so that several readers don't repeat the transform.
     """
     if mode not in TRANSFORM_MODES:
         raise ValueError(f"transform_errors must be one of {TRANSFORM_MODES}, got {mode!r}")
@@ -141,6 +142,9 @@ def apply_transform(df: DataFrame, payload: str, transformer: Transformer | None
                   F.count("reason").alias("n_failed"))
     t = t.withColumn("failed", F.col("reason").isNotNull() | F.col("_value").isNull())
     t = t.withColumn("reason", F.when(F.col("failed"), F.coalesce(F.col("reason"), F.lit("failed"))))
+    if store:
+        t.write.parquet(store)
+        t = df.sparkSession.read.schema(t.schema).parquet(store)
     failed_rows = t.filter(F.col("failed")).drop("_value")
     quarantined = failed_rows if mode == "quarantine" else failed_rows.filter(F.lit(False))
     if mode == "quarantine":
