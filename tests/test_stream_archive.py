@@ -53,6 +53,16 @@ def test_stops_and_batches_change_no_archived_line(spark, tmp_path):
     assert published.count() == published.dropDuplicates(["shard_id", "segment_id"]).count()
 
 
+@pytest.mark.parametrize("job", [streams.archive_late_versions])
+def test_a_table_of_many_files_gives_the_rows_of_one_file(spark, tmp_path, job):
+    _land(spark, f"{tmp_path}/whole", RECORDS)
+    next((tmp_path / "whole").glob("part-*.parquet")).rename(tmp_path / "kinesis_records.parquet")
+    for rows in (RECORDS[:20], RECORDS[20:]):
+        _land(spark, f"{tmp_path}/files/kinesis_records.parquet", rows)
+    one, many = (sorted(map(tuple, job(spark, f"{tmp_path}{at}").collect()), key=str) for at in ("", "/files"))
+    assert one and many == one
+
+
 def test_records_that_land_late_are_kept(spark, tmp_path):
     _land(spark, f"{tmp_path}/landing", [_record("a", n, 600 + n) for n in range(9)])
     _archived(spark, f"{tmp_path}/landing", f"{tmp_path}/work")
