@@ -53,7 +53,8 @@ def test_stops_and_batches_change_no_archived_line(spark, tmp_path):
     assert published.count() == published.dropDuplicates(["shard_id", "segment_id"]).count()
 
 
-@pytest.mark.parametrize("job", [streams.archive_late_versions, streams.kinesis_archive_stream, streams.roll_by_size_or_time_stream])
+@pytest.mark.parametrize("job", [streams.archive_late_versions, streams.kinesis_archive_stream, streams.roll_by_size_or_time_stream,
+                                 streams.shard_throughput_per_minute])
 def test_a_table_of_many_files_gives_the_rows_of_one_file(spark, tmp_path, job):
     _land(spark, f"{tmp_path}/whole", RECORDS)
     next((tmp_path / "whole").glob("part-*.parquet")).rename(tmp_path / "kinesis_records.parquet")
