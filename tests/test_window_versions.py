@@ -82,3 +82,15 @@ def test_exported_lines_come_from_the_files(spark, sf001, tmp_path, monkeypatch)
         own = sorted((r for r in records if r.shard_id == shard), key=lambda r: int(r.sequence_number))
         files = sorted((tmp_path / "telemetry" / shard).glob("*.txt"))
         assert b"".join(f.read_bytes() for f in files) == b"".join(bytes(r.data) + b"\n" for r in own)
+
+
+def test_exported_records_are_numbered_without_their_payloads(spark, tmp_path, monkeypatch):
+    """A shard is numbered in one task, which must not take in all of its payloads."""
+    numbered, number = [], streams.sequence_within
+    monkeypatch.setattr(streams, "sequence_within", lambda df, *a: numbered.append(df.columns) or number(df, *a))
+    schema = "source_partition string, sequence_number string, data binary"
+    rows = [("a", "10", b"x\ny"), ("a", "9", b""), ("b", "1", b"z")]
+    streams._LineExport(str(tmp_path), 1)(spark.createDataFrame(rows, schema), 0)
+    assert numbered == [["source_partition", "sequence_number", "n_lines"]]
+    assert {str(f.relative_to(tmp_path / "telemetry")): f.read_bytes() for f in tmp_path.glob("telemetry/*/*.txt")} == {
+        "a/00000000-000000.txt": b"\n", "a/00000000-000001.txt": b"x\ny\n", "b/00000000-000000.txt": b"z\n"}
