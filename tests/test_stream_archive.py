@@ -64,6 +64,18 @@ def test_a_table_of_many_files_gives_the_rows_of_one_file(spark, tmp_path, job):
     assert one and many == one
 
 
+@pytest.mark.parametrize("job", [streams.kinesis_archive_stream, streams.roll_by_size_or_time_stream,
+                                 streams.shard_throughput_per_minute])
+def test_a_table_folder_may_hold_one_file_of_its_own_name(spark, tmp_path, job):
+    _land(spark, f"{tmp_path}/whole", RECORDS)
+    file = next((tmp_path / "whole").glob("part-*.parquet")).rename(tmp_path / "kinesis_records.parquet")
+    inner = tmp_path / "folder" / "kinesis_records.parquet"
+    inner.mkdir(parents=True)
+    (inner / "kinesis_records.parquet").write_bytes(file.read_bytes())
+    one, held = (sorted(map(tuple, job(spark, f"{tmp_path}{at}").collect()), key=str) for at in ("", "/folder"))
+    assert one and held == one
+
+
 def test_records_that_land_late_are_kept(spark, tmp_path):
     _land(spark, f"{tmp_path}/landing", [_record("a", n, 600 + n) for n in range(9)])
     _archived(spark, f"{tmp_path}/landing", f"{tmp_path}/work")
